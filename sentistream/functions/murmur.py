@@ -32,44 +32,51 @@ def _rotl32(x: str, r: int) -> str:
     return f"((shiftleft({x}, {r}) | shiftright({x}, {32 - r})) & {MASK32})"
 
 
-def _mix_k(k: str) -> str:
-    return _mul32(_rotl32(_mul32(k, C1), 15), C2)
-
-
-def _byte(i: str) -> str:
-    """Unsigned byte ``i`` (0-based) of the hex-encoded input column ``hx``."""
-    return f"CAST(conv(substring(hx, 2 * ({i}) + 1, 2), 16, 10) AS BIGINT)"
-
-
-def _block(i: str) -> str:
-    return (f"({_byte(f'4 * {i}')} | shiftleft({_byte(f'4 * {i} + 1')}, 8) "
-            f"| shiftleft({_byte(f'4 * {i} + 2')}, 16) | shiftleft({_byte(f'4 * {i} + 3')}, 24))")
-
-
 def murmur3_signed(df: DataFrame, text_col: str, out_col: str, seed: int = 0) -> DataFrame:
-    """Add ``out_col``: the signed 32-bit MurmurHash3 of ``text_col``'s UTF-8 bytes."""
-    others = [F.col(c) for c in df.columns]
-    cur = df.select(*others, F.expr(f"hex(encode(`{text_col}`, 'UTF-8'))").alias("hx"))
-    cur = cur.select(*others, "hx", (F.length("hx") / 2).cast("bigint").alias("nbytes"))
-    body = (f"aggregate(IF(nbytes >= 4, sequence(0, CAST(nbytes DIV 4 AS INT) - 1), CAST(array() AS array<int>)), "
-            f"CAST({seed} AS BIGINT), (h, i) -> "
-            f"((({_mul32(_rotl32(f'(h ^ {_mix_k(_block('i'))})', 13), 5)}) + {MIX_ADD}) & {MASK32}))")
-    cur = cur.select(*others, "hx", "nbytes", F.expr(body).alias("h"))
-    tail_start = "(nbytes DIV 4) * 4"
-    tail = ("(CASE nbytes % 4 "
-            f"WHEN 3 THEN {_byte(tail_start)} | shiftleft({_byte(f'{tail_start} + 1')}, 8) "
-            f"| shiftleft({_byte(f'{tail_start} + 2')}, 16) "
-            f"WHEN 2 THEN {_byte(tail_start)} | shiftleft({_byte(f'{tail_start} + 1')}, 8) "
-            f"WHEN 1 THEN {_byte(tail_start)} ELSE 0 END)")
-    with_tail = f"(CASE WHEN nbytes % 4 = 0 THEN h ELSE h ^ {_mix_k(tail)} END) ^ nbytes"
-    cur = cur.select(*others, F.expr(with_tail).alias("h"))
-    cur = cur.select(*others, F.expr("h ^ shiftright(h, 16)").alias("h"))
-    cur = cur.select(*others, F.expr(_mul32("h", FMIX1)).alias("h"))
-    cur = cur.select(*others, F.expr("h ^ shiftright(h, 13)").alias("h"))
-    cur = cur.select(*others, F.expr(_mul32("h", FMIX2)).alias("h"))
-    cur = cur.select(*others, F.expr("h ^ shiftright(h, 16)").alias("h"))
-    signed = F.expr(f"CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END")
-    return cur.select(*others, F.when(F.col(text_col).isNull(), F.lit(None)).otherwise(signed).alias(out_col))
+    """Add ``out_col``: the signed 32-bit MurmurHash3 of ``text_col``'s UTF-8 bytes.
+
+    Each step is its own projection over arrays of bytes and blocks, so no
+    sub-expression is repeated more than twice.
+    """
+    keep = "__murmur_keep__"
+    others = [F.col(keep)]
+
+    def stage(cur, *cols):
+        return cur.select(*others, *cols)
+
+    packed = df.select(F.struct(*[F.col(c) for c in df.columns]).alias(keep), F.col(text_col).alias("txt"))
+    cur = packed.select(keep, "txt", F.expr("hex(encode(txt, 'UTF-8'))").alias("hx"))
+    cur = stage(cur, (F.length("hx") / 2).cast("bigint").alias("nbytes"), "hx")
+    # "txt" is no longer needed; the original value is read back from the struct
+    cur = stage(cur, "nbytes", F.expr(
+        "IF(nbytes > 0, transform(sequence(0, CAST(nbytes AS INT) - 1), "
+        "i -> CAST(conv(substring(hx, 2 * i + 1, 2), 16, 10) AS BIGINT)), CAST(array() AS array<bigint>))").alias("b"))
+    cur = stage(cur, "nbytes", "b", F.expr(
+        "IF(nbytes >= 4, transform(sequence(0, CAST(nbytes DIV 4 AS INT) - 1), "
+        "i -> b[4 * i] | shiftleft(b[4 * i + 1], 8) | shiftleft(b[4 * i + 2], 16) | shiftleft(b[4 * i + 3], 24)), "
+        "CAST(array() AS array<bigint>))").alias("k"))
+    tail_at = "CAST((nbytes DIV 4) * 4 AS INT)"
+    tail = (f"CASE nbytes % 4 WHEN 3 THEN b[{tail_at}] | shiftleft(b[{tail_at} + 1], 8) | shiftleft(b[{tail_at} + 2], 16) "
+            f"WHEN 2 THEN b[{tail_at}] | shiftleft(b[{tail_at} + 1], 8) WHEN 1 THEN b[{tail_at}] ELSE 0 END")
+    cur = stage(cur, "nbytes", "k", F.expr(tail).alias("t"))
+    cur = stage(cur, "nbytes", F.expr(f"transform(k, x -> {_mul32('x', C1)})").alias("k"),
+                F.expr(_mul32("t", C1)).alias("t"))
+    cur = stage(cur, "nbytes", F.expr(f"transform(k, x -> {_rotl32('x', 15)})").alias("k"),
+                F.expr(_rotl32("t", 15)).alias("t"))
+    cur = stage(cur, "nbytes", F.expr(f"transform(k, x -> {_mul32('x', C2)})").alias("k"),
+                F.expr(_mul32("t", C2)).alias("t"))
+    fold = (f"aggregate(k, CAST({seed} AS BIGINT), (h, x) -> "
+            f"(({_mul32(_rotl32('(h ^ x)', 13), 5)}) + {MIX_ADD}) & {MASK32})")
+    cur = stage(cur, "nbytes", "t", F.expr(fold).alias("h"))
+    cur = stage(cur, F.expr("(CASE WHEN nbytes % 4 = 0 THEN h ELSE h ^ t END) ^ nbytes").alias("h"))
+    cur = stage(cur, F.expr("h ^ shiftright(h, 16)").alias("h"))
+    cur = stage(cur, F.expr(_mul32("h", FMIX1)).alias("h"))
+    cur = stage(cur, F.expr("h ^ shiftright(h, 13)").alias("h"))
+    cur = stage(cur, F.expr(_mul32("h", FMIX2)).alias("h"))
+    cur = stage(cur, F.expr("h ^ shiftright(h, 16)").alias("h"))
+    signed = F.expr("CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END")
+    return cur.select(*[F.col(f"{keep}.`{c}`").alias(c) for c in df.columns],
+                      F.when(F.col(f"{keep}.`{text_col}`").isNull(), F.lit(None)).otherwise(signed).alias(out_col))
 
 
 def add_bucket(df: DataFrame, term_col: str, out_col: str, n_features: int) -> DataFrame:

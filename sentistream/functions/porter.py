@@ -166,14 +166,15 @@ def stem_words(df: DataFrame, word_col: str = "token", out_col: str = "stem") ->
     Meant for a DataFrame of distinct words: the cost is a few string
     operations per step per row.
     """
-    others = [F.col(c) for c in df.columns]
-    cur = df.select(*others, F.col(word_col).alias("w"))
+    keep = "__porter_keep__"
+    cur = df.select(F.struct(*[F.col(c) for c in df.columns]).alias(keep), F.col(word_col).alias("w"))
     for step in STEPS:
-        cur = cur.select(*others, "w", F.expr(_CV).alias("cv"))
-        cur = cur.select(*others, F.expr(step).alias("w"))
-    word = F.col(word_col)
+        cur = cur.select(keep, "w", F.expr(_CV).alias("cv"))
+        cur = cur.select(keep, F.expr(step).alias("w"))
+    word = F.col(f"{keep}.`{word_col}`")
+    fixed = F.expr(_irregular_expr(f"{keep}.`{word_col}`"))
     stem = (F.when(word.isNull(), F.lit(None))
-            .when(F.expr(_irregular_expr(f"`{word_col}`")).isNotNull(), F.expr(_irregular_expr(f"`{word_col}`")))
+            .when(fixed.isNotNull(), fixed)
             .when(F.length(word) <= 2, word)
             .otherwise(F.col("w")))
-    return cur.select(*others, stem.alias(out_col))
+    return cur.select(*[F.col(f"{keep}.`{c}`").alias(c) for c in df.columns], stem.alias(out_col))
