@@ -148,7 +148,7 @@ def l2_normalize(spark: SparkSession, d: str) -> DataFrame:
 def featurize(spark: SparkSession, d: str) -> DataFrame:
     """Label and feature vector of every valid record, written as a feature table and read back."""
     path = scratch_path(spark, "features")
-    line_features(spark, table(d, TRAIN)).drop("_rid").write.partitionBy("batch_no").parquet(path)
+    line_features(spark, table(d, TRAIN)).drop("_rid").write.parquet(path)
     return _keys(spark.read.parquet(path).select(*RECORD_KEYS, "label", "features"))
 
 

@@ -31,9 +31,22 @@ CAPTURE_START = "2026-03-02 09:00:00"
 """Start of the capture's first 5-second interval (UTC)."""
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition a scan that yields fewer partitions than the cluster has cores.
+
+    A capture written as one file with one row group is read by one task;
+    decoding and cleaning are CPU-heavy, so such a scan is spread first.  A
+    large table already has at least that many splits and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A captured line table."""
-    return spark.read.schema(LINE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(LINE_SCHEMA).parquet(path), ["line_id", "batch_no"])
 
 
 def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,7 +59,7 @@ def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """The flat labelled corpus."""
-    return spark.read.schema(CORPUS_SCHEMA).parquet(path)
+    return spread(spark.read.schema(CORPUS_SCHEMA).parquet(path), ["tweet_id"])
 
 
 def interval_of(received_at: F.Column, seconds: int) -> F.Column:

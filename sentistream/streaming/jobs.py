@@ -75,9 +75,10 @@ class TrainClassifiers:
         start = self.store.load_linear(upto=seq0) if prev else None
         fold = linear.fold(feats, LINE_ORDER, self.linear_spec, start_weights=start,
                            start_t=prev["t"] if prev else 0)
-        write_versions(nb_delta.withColumnRenamed("seq", "version"), self.store.path("nb"))
-        write_versions(fold.deltas.withColumnRenamed("seq", "version"), self.store.path("linear"))
-        write_versions(fold.meta.withColumnRenamed("seq", "version"), self.store.path("linear_meta"))
+        commit = seq0 + 1
+        write_versions(nb_delta.withColumnRenamed("seq", "version"), self.store.path("nb"), commit)
+        write_versions(fold.deltas.withColumnRenamed("seq", "version"), self.store.path("linear"), commit)
+        write_versions(fold.meta.withColumnRenamed("seq", "version"), self.store.path("linear_meta"), commit)
         per_batch = (feats.groupBy("seq", "batch_no")
                      .agg(F.count(F.lit(1)).alias("records"),
                           F.count_if(F.col("label") == LO).alias("neg"),
@@ -92,7 +93,7 @@ class TrainClassifiers:
             (F.lit(prev["n_pos"] if prev else 0) + F.sum("pos").over(w)).alias("n_pos"),
             (F.lit(prev["mass"] if prev else 0.0) + F.sum(F.coalesce("dmass", F.lit(0.0))).over(w)).alias("mass"),
             (F.lit(prev["t"] if prev else 0) + F.sum("records").over(w)).alias("t"))
-        write_versions(summary, self.store.path("versions"))
+        write_versions(summary, self.store.path("versions"), commit)
 
 
 @dataclass
@@ -125,14 +126,14 @@ class TrainClusters:
         period = self.spec.period
         if prev is None:
             seeds = kmeans.seed_plus_plus(feats.where(F.col("seq") == 1), self.spec)
-            write_versions(seeds.select("cluster", "idx", F.col("value").alias("delta"), F.lit(0).alias("version")),
-                           self.store.path("kmeans"))
+            write_versions(seeds.select("cluster", "idx", F.col("value").alias("delta"),
+                                        F.lit(0).cast("bigint").alias("version")), self.store.path("kmeans"), 0)
             write_versions(spark.createDataFrame([(k, 0.0, 0.0, 1.0, 0) for k in range(kmeans.K)],
-                                                 "cluster int, m double, n double, scale double, version int"),
-                           self.store.path("kmeans_meta"))
+                                                 "cluster int, m double, n double, scale double, version bigint"),
+                           self.store.path("kmeans_meta"), 0)
             write_versions(spark.createDataFrame([(0, 0, None, None)],
                                                  "version long, batch_no long, drift0 double, drift1 double"),
-                           self.store.path("kmeans_versions"))
+                           self.store.path("kmeans_versions"), 0)
         start = self.store.load_kmeans(upto=seq0)
         snap_seq = (seq0 // period) * period
         snapshot = self.store.load_kmeans(upto=snap_seq) if snap_seq >= period else None
@@ -142,14 +143,15 @@ class TrainClusters:
         fold = kmeans.fold(feats, LINE_ORDER, start, self.spec, start=start, start_seq=seq0,
                            snapshot=snapshot, last_drift=last_drift)
         fold.deltas.persist()
-        write_versions(fold.deltas.withColumnRenamed("seq", "version"), self.store.path("kmeans"))
+        commit = seq0 + 1
+        write_versions(fold.deltas.withColumnRenamed("seq", "version"), self.store.path("kmeans"), commit)
         write_versions(fold.meta.select("cluster", "m", "n", "scale", F.col("seq").alias("version")),
-                       self.store.path("kmeans_meta"))
+                       self.store.path("kmeans_meta"), commit)
         drift = fold.drift.groupBy("seq").agg(F.max(F.when(F.col("cluster") == 0, F.col("drift"))).alias("drift0"),
                                               F.max(F.when(F.col("cluster") == 1, F.col("drift"))).alias("drift1"))
         trained = (feats.where(F.col("seq") <= fold.batches_trained).select("seq", "batch_no").distinct()
                    .join(drift, "seq", "left").select(F.col("seq").alias("version"), "batch_no", "drift0", "drift1"))
-        write_versions(trained, self.store.path("kmeans_versions"))
+        write_versions(trained, self.store.path("kmeans_versions"), commit)
         if fold.converged:
             stop_batch = feats.where(F.col("seq") == fold.stop_seq).select("batch_no").first()[0]
             spark.createDataFrame([(fold.stop_seq, stop_batch)], "stop_seq long, batch_no long") \

@@ -12,8 +12,11 @@ A version holds only what the batch changed:
   exists only once its summary row does, so a batch that dies half-way
   leaves nothing visible, and its retry overwrites the same partitions.
 
-Writes use dynamic partition overwrite on ``version``, so writing a version
-again replaces it and never duplicates it.  Loading version v is one
+Each micro-batch writes its versions as one *commit* partition, named by the
+first version it holds, with dynamic partition overwrite: a micro-batch
+delivered again starts from the same version, so it replaces its own commit
+and never duplicates it, and a replay of many intervals does not create one
+folder per interval.  Loading version v is one
 aggregation over the versions up to v (naive Bayes sums add; linear and
 centre deltas are scaled by the later versions' factors).
 """
@@ -27,10 +30,11 @@ from pyspark.sql.utils import AnalysisException
 from sentistream.operators import kmeans, linear, naive_bayes
 
 
-def write_versions(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by ``version``, replacing only the versions it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(path))
+def write_versions(df: DataFrame, path: str, commit: int) -> None:
+    """Write the versions in ``df`` as commit ``commit``, replacing an earlier attempt of it."""
+    (df.withColumn("commit", F.lit(commit).cast("bigint")).coalesce(4)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("commit").parquet(path))
 
 
 def write_partitions(df: DataFrame, path: str, column: str) -> None:
@@ -59,7 +63,8 @@ class ModelStore:
     # -- versions -------------------------------------------------------------
     def versions(self, kind: str = "versions") -> DataFrame | None:
         """Committed version summaries (None when nothing was written yet)."""
-        return read_or_none(self.spark, self.path(kind))
+        v = read_or_none(self.spark, self.path(kind))
+        return v.drop("commit") if v is not None else None
 
     def _committed(self, kind: str, upto: int | None) -> DataFrame | None:
         v = self.versions(kind)
@@ -86,7 +91,7 @@ class ModelStore:
         data = read_or_none(self.spark, self.path(name))
         if committed is None or data is None:
             return None
-        return data.join(F.broadcast(committed), "version", "left_semi")
+        return data.drop("commit").join(F.broadcast(committed), "version", "left_semi")
 
     # -- naive Bayes ----------------------------------------------------------
     def load_nb(self, upto: int | None = None) -> DataFrame:
