@@ -209,7 +209,8 @@ def fold(feats: DataFrame, order_cols: list[str], spec: LinearSpec = LinearSpec(
         .select(RID, "seq", "label", *order_cols, F.col("f.idx").alias("idx"), F.col("f.value").alias("value"))
     parts = []
     meta_parts = []
-    for seqs, n_shards in _plan_segments(batch_sizes(feats), spec.rows_per_group):
+    segments = _plan_segments(batch_sizes(feats), spec.rows_per_group)
+    for number, (seqs, n_shards) in enumerate(segments):
         pivot = (weights.where(F.col("idx") >= 0).groupBy("idx")
                  .agg(*[F.sum(F.when(F.col("model") == m, F.col("weight"))).alias(f"w_{m}") for m in MODELS]))
         bias0 = {r["model"]: r["weight"] for r in weights.where(F.col("idx") == BIAS_IDX).collect()}
@@ -221,14 +222,19 @@ def fold(feats: DataFrame, order_cols: list[str], spec: LinearSpec = LinearSpec(
         meta = (raw.where(F.col("idx") == BIAS_IDX).groupBy("model", "seq")
                 .agg(F.sum("n_rows").alias("n_rows"),
                      (F.sum(F.col("n_rows") * F.col("scale")) / F.sum("n_rows")).alias("scale")))
-        deltas = (raw.join(meta.select("model", "seq", F.col("n_rows").alias("n_total")), ["model", "seq"])
-                  .groupBy("model", "seq", "idx")
-                  .agg((F.sum(F.col("n_rows") * F.col("delta")) / F.first("n_total")).alias("delta")))
-        deltas, meta = cut_lineage(deltas), cut_lineage(meta)
+        if n_shards == 1:
+            deltas = raw.select("model", "seq", "idx", "delta")
+        else:
+            deltas = (raw.join(F.broadcast(meta.select("model", "seq", F.col("n_rows").alias("n_total"))),
+                               ["model", "seq"])
+                      .groupBy("model", "seq", "idx")
+                      .agg((F.sum(F.col("n_rows") * F.col("delta")) / F.first("n_total")).alias("delta")))
+        meta = meta.persist()
         parts.append(deltas)
         meta_parts.append(meta)
-        weights = cut_lineage(load(weights, deltas, meta))
-        t += sum(r["n_rows"] for r in meta.where(F.col("model") == MODELS[0]).select("n_rows").collect())
+        t += int(raw.where((F.col("idx") == BIAS_IDX) & (F.col("model") == MODELS[0])).agg(F.sum("n_rows")).first()[0] or 0)
+        if number + 1 < len(segments):
+            weights = cut_lineage(load(weights, deltas, meta))
     if not parts:
         return LinearFold(spark.createDataFrame([], "model string, seq long, idx int, delta double"),
                           spark.createDataFrame([], "model string, seq long, n_rows long, scale double"))
