@@ -47,9 +47,15 @@ def batch_features(lines: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataF
     return cut_lineage(featurize(with_record_id(valid_records(stable)), LINE_KEEP, spec))
 
 
-def quarantine(lines: DataFrame, path: str) -> None:
-    """Write the micro-batch's rejected pieces and records, one partition per interval."""
-    write_partitions(rejects(lines), path, "batch_no")
+def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's output as its own partition, replacing an earlier
+    delivery of the same micro-batch (intervals stay a column)."""
+    write_partitions(df.withColumn("stream_batch", F.lit(batch_id).cast("bigint")), path, "stream_batch")
+
+
+def quarantine(lines: DataFrame, path: str, batch_id: int) -> None:
+    """Write the micro-batch's rejected pieces and records with their source line and reason."""
+    write_batch_output(rejects(lines), path, batch_id)
 
 
 @dataclass
@@ -63,7 +69,7 @@ class TrainClassifiers:
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         lines = _with_interval(lines, self.interval_s)
-        quarantine(lines, self.store.path("quarantine"))
+        quarantine(lines, self.store.path("quarantine"), batch_id)
         feats = batch_features(lines, self.feature_spec)
         first = feats.agg(F.min("batch_no")).first()[0]
         if first is None:
@@ -179,7 +185,7 @@ class EvaluateClassifiers:
         from sentistream.streaming.store import read_or_none
 
         spark = lines.sparkSession
-        quarantine(lines, f"{self.out_root}/quarantine")
+        quarantine(lines, f"{self.out_root}/quarantine", batch_id)
         feats = batch_features(lines, self.feature_spec)
         if feats.limit(1).count() == 0:
             return
@@ -187,12 +193,13 @@ class EvaluateClassifiers:
         weights = cut_lineage(self.store.load_linear(self.pinned_version))
         preds = score(feats, LINE_KEEP, nb=nb, linear=weights)
         wide = cut_lineage(metrics.confusion_wide(preds, ["model", "batch_no"]))
-        write_partitions(wide, f"{self.out_root}/confusion", "batch_no")
-        write_partitions(batch_report(wide), f"{self.out_root}/batch_report", "batch_no")
+        write_batch_output(wide, f"{self.out_root}/confusion", batch_id)
+        write_batch_output(batch_report(wide), f"{self.out_root}/batch_report", batch_id)
         done = read_or_none(spark, f"{self.out_root}/report_at_horizon")
         if done is not None and done.limit(1).count() > 0:
             return
         seen = spark.read.parquet(f"{self.out_root}/confusion").select("batch_no").distinct()
+        # the report is written once, from the first micro-batch that sees the horizon batch
         ranked = seen.select("batch_no", F.row_number().over(Window.orderBy("batch_no")).alias("rank"))
         at = ranked.where(F.col("rank") == self.horizon).first()
         if at is None:
@@ -224,11 +231,11 @@ class AnalyzeClusters:
         points = assigned.join(pcs, "_rid").select("batch_no", "line_id", "piece_no", "rec_key", "pc1", "pc2",
                                                    "label", "cluster")
         points = cut_lineage(points)
-        write_partitions(points, f"{self.out_root}/points", "batch_no")
+        write_batch_output(points, f"{self.out_root}/points", batch_id)
         counts = points.groupBy("batch_no").agg(*[
             F.count_if((F.col("label") == lab) & (F.col("cluster") == k)).alias(f"n_{lab}_{k}")
             for lab in CLASSES for k in range(kmeans.K)])
-        write_partitions(counts, f"{self.out_root}/contingency", "batch_no")
+        write_batch_output(counts, f"{self.out_root}/contingency", batch_id)
 
 
 @dataclass
