@@ -39,7 +39,7 @@ SUMS_SCHEMA = "seq long, grp int, cluster int, idx int, total double"
 
 @dataclass(frozen=True)
 class KMeansSpec:
-    """Clustering settings; the defaults are those of the reference job."""
+    """Clustering settings: seed, group cap, drift period (1520 batches) and tolerances (0.0005, 0.0009)."""
 
     seed: int = 7
     rows_per_group: int = 200_000

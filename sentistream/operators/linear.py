@@ -50,7 +50,7 @@ DELTA_SCHEMA = "model string, seq long, grp int, n_rows long, scale double, idx
 
 @dataclass(frozen=True)
 class LinearSpec:
-    """Learner settings; the defaults are those of the reference models."""
+    """Learner settings: L2 penalty alpha = 1e-4 (SGD), C = 0.003 (PA-II), intercept step 0.01, group cap."""
 
     alpha: float = 1e-4
     pa_c: float = 0.003
