@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentistream import CLASSES, N_FEATURES
@@ -107,3 +107,33 @@ def scorer(model: DataFrame, alpha: float = ALPHA, n_features: int = N_FEATURES)
            for c in CLASSES}
     adjust = seen.groupBy("idx").agg(*[F.coalesce(adj[c], F.lit(0.0)).alias(f"adj{c}") for c in CLASSES])
     return NBScorer(adjust, log_prior, default)
+
+
+def indicative_terms(model: DataFrame, vocab: DataFrame, k: int = 20, min_count: int = 5,
+                     alpha: float = ALPHA, n_features: int = N_FEATURES) -> DataFrame:
+    """Per class, the ``k`` buckets whose smoothed log-probability most exceeds the
+    other class's, named by their most frequent stem.
+
+    ``vocab`` holds ``(stem, idx, n)``; only buckets seen at least ``min_count``
+    times take part.  The ranking window is partitioned by class and holds at
+    most one row per bucket.
+    """
+    lo, hi = CLASSES
+    mass = model.where(F.col("idx") >= 0).groupBy("label").agg(F.sum("total").alias("mass"))
+    denom = {r["label"]: r["mass"] + alpha * n_features for r in mass.collect()}
+    for c in CLASSES:
+        denom.setdefault(c, alpha * n_features)
+    seen = model.where(F.col("idx") >= 0).groupBy("idx").agg(
+        *[F.coalesce(F.sum(F.when(F.col("label") == c, F.col("total"))), F.lit(0.0)).alias(f"s{c}") for c in CLASSES])
+    logp = {c: F.log((F.col(f"s{c}") + alpha) / F.lit(denom[c])) for c in CLASSES}
+    names = (vocab.where(F.col("idx").isNotNull()).groupBy("idx", "stem").agg(F.sum("n").alias("n"))
+             .groupBy("idx").agg(F.max_by("stem", F.struct("n", F.col("stem"))).alias("stem"),
+                                 F.sum("n").alias("n")))
+    scored = seen.join(names, "idx").where(F.col("n") >= min_count).select(
+        "idx", "stem", "n", (logp[hi] - logp[lo]).alias("ratio"))
+    both = (scored.select(F.lit(hi).cast("bigint").alias("label"), "idx", "stem", "n", F.col("ratio").alias("log_ratio"))
+            .unionByName(scored.select(F.lit(lo).cast("bigint").alias("label"), "idx", "stem", "n",
+                                       (-F.col("ratio")).alias("log_ratio"))))
+    w = Window.partitionBy("label").orderBy(F.col("log_ratio").desc(), F.col("stem"))
+    return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("label", F.col("rank").cast("int"), "stem", "idx", "n", "log_ratio"))

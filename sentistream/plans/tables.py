@@ -321,6 +321,17 @@ def upsert_model_state(spark: SparkSession, d: str, n_rounds: int = 4) -> DataFr
     return naive_bayes.merge(merged.select("label", "idx", "total")).select("label", "idx", "total")
 
 
+def top_stems_by_class(spark: SparkSession, d: str, k: int = 20, min_count: int = 5) -> DataFrame:
+    """The stems that most separate the two sentiments under naive Bayes trained on
+    the training stream: per class, the top ``k`` by log-probability ratio."""
+    recs = line_records(spark, table(d, TRAIN))
+    occ = FE.token_occurrences(recs, LINE_KEEP)
+    vocab = FE.vocabulary(occ).persist()
+    feats = cut_lineage(FE.featurize(recs, LINE_KEEP, vocab=vocab))
+    model = cut_lineage(naive_bayes.train(feats))
+    return naive_bayes.indicative_terms(model, vocab.select("stem", "idx", "n"), k, min_count)
+
+
 def batch_train_classifiers(spark: SparkSession, d: str) -> DataFrame:
     """The four models trained on the corpus with posting days as batches."""
     trained, _ = TR.corpus_trained(spark, table(d, CORPUS), holdout=False)

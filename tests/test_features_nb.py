@@ -68,3 +68,23 @@ def test_nb_empty_class(spark):
     assert {(r.label, r.idx): r.total for r in model.where("idx = -1").collect()} == {(0, -1): 0.0, (4, -1): 1.0}
     preds = score(feats_df(spark, [(5, 1, 0, {1: 1.0})]), [], nb=NB.scorer(model, n_features=4))
     assert preds.first().prediction == 4
+
+
+def test_indicative_terms_brute_force(spark):
+    rows = [(1, 1, 4, {0: 1.0}), (2, 1, 4, {0: 0.6, 2: 0.8}), (3, 1, 0, {1: 1.0}), (4, 1, 0, {1: 0.6, 2: 0.8}),
+            (5, 1, 4, {3: 1.0})]
+    model = NB.train(feats_df(spark, rows))
+    vocab = spark.createDataFrame([("happi", 0, 9), ("sad", 1, 7), ("the", 2, 30), ("rare", 3, 1), ("glad", 0, 2)],
+                                  "stem string, idx int, n bigint")
+    got = {(r.label, r.rank): (r.stem, round(r.log_ratio, 9)) for r in
+           NB.indicative_terms(model, vocab, k=2, min_count=5, n_features=4).collect()}
+    sums = {4: {0: 1.6, 2: 0.8, 3: 1.0}, 0: {1: 1.6, 2: 0.8}}
+    den = {c: sum(v.values()) + 0.1 * 4 for c, v in sums.items()}
+    lp = {c: {i: math.log((sums[c].get(i, 0.0) + 0.1) / den[c]) for i in range(4)} for c in sums}
+    expect = {}
+    for c, o in ((4, 0), (0, 4)):
+        ranked = sorted(((lp[c][i] - lp[o][i], name) for i, name in ((0, "happi"), (1, "sad"), (2, "the"))),
+                        key=lambda t: (-t[0], t[1]))
+        for r, (v, name) in enumerate(ranked[:2], 1):
+            expect[(c, r)] = (name, round(v, 9))
+    assert got == expect
