@@ -8,6 +8,17 @@ code runs over a table of captured lines or inside a Structured Streaming
 ``foreachBatch`` callback.
 """
 
+import sys
+
+try:
+    from pyspark import cloudpickle
+
+    # Ship the grouped-map functions with their code, so executors need not
+    # have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, ValueError):
+    pass
+
 CLASSES = (0, 4)
 """Sentiment labels: 0 negative, 4 positive."""
 
