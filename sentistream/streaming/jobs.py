@@ -100,6 +100,9 @@ class TrainClassifiers:
             (F.lit(prev["mass"] if prev else 0.0) + F.sum(F.coalesce("dmass", F.lit(0.0))).over(w)).alias("mass"),
             (F.lit(prev["t"] if prev else 0) + F.sum("records").over(w)).alias("t"))
         write_versions(summary, self.store.path("versions"), commit)
+        last = seq0 + feats.select("seq").distinct().count()
+        if self.store.snapshot_due(commit, last):
+            self.store.snapshot_classifiers(last)
 
 
 @dataclass
@@ -158,6 +161,8 @@ class TrainClusters:
         trained = (feats.where(F.col("seq") <= fold.batches_trained).select("seq", "batch_no").distinct()
                    .join(drift, "seq", "left").select(F.col("seq").alias("version"), "batch_no", "drift0", "drift1"))
         write_versions(trained, self.store.path("kmeans_versions"), commit)
+        if fold.batches_trained > seq0 and self.store.snapshot_due(commit, fold.batches_trained):
+            self.store.snapshot_kmeans(fold.batches_trained)
         if fold.converged:
             stop_batch = feats.where(F.col("seq") == fold.stop_seq).select("batch_no").first()[0]
             spark.createDataFrame([(fold.stop_seq, stop_batch)], "stop_seq long, batch_no long") \

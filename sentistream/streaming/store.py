@@ -12,6 +12,11 @@ A version holds only what the batch changed:
   exists only once its summary row does, so a batch that dies half-way
   leaves nothing visible, and its retry overwrites the same partitions.
 
+Every ``snapshot_every`` versions the full state is also written under
+``snapshots/``; loading version v starts from the newest snapshot at or
+below v and adds only the later deltas, so the cost of a load does not grow
+with the age of the stream.
+
 Each micro-batch writes its versions as one *commit* partition, named by the
 first version it holds, with dynamic partition overwrite: a micro-batch
 delivered again starts from the same version, so it replaces its own commit
@@ -53,9 +58,10 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 class ModelStore:
     """The classifier and cluster versions kept under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, snapshot_every: int = 256):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.snapshot_every = snapshot_every
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -86,35 +92,75 @@ class ModelStore:
             return None
         return v.orderBy(F.col("version").desc()).limit(1).first()
 
-    def _part(self, name: str, kind: str, upto: int | None) -> DataFrame | None:
+    def _part(self, name: str, kind: str, upto: int | None, after: int | None = None) -> DataFrame | None:
         committed = self._committed(kind, upto)
         data = read_or_none(self.spark, self.path(name))
         if committed is None or data is None:
             return None
+        if after is not None:
+            committed = committed.where(F.col("version") > after)
         return data.drop("commit").join(F.broadcast(committed), "version", "left_semi")
 
+    # -- snapshots ------------------------------------------------------------
+    def _snapshot(self, name: str, kind: str, upto: int | None) -> tuple[int | None, DataFrame | None]:
+        """The newest complete snapshot of ``name`` at or below ``upto``."""
+        snaps = read_or_none(self.spark, self.path(f"snapshots/{name}"))
+        newest = self.newest(kind)
+        if snaps is None or newest is None:
+            return None, None
+        limit = newest["version"] if upto is None else min(upto, newest["version"])
+        row = snaps.select("version").where(F.col("version") <= limit).agg(F.max("version")).first()
+        if row is None or row[0] is None:
+            return None, None
+        return row[0], snaps.where(F.col("version") == row[0]).drop("version")
+
+    def _write_snapshot(self, name: str, state: DataFrame, version: int) -> None:
+        state.coalesce(4).write.mode("overwrite").parquet(self.path(f"snapshots/{name}/version={version}"))
+
+    def snapshot_due(self, first: int, last: int) -> bool:
+        """Whether versions ``first..last`` cross a multiple of ``snapshot_every``."""
+        return last // self.snapshot_every > (first - 1) // self.snapshot_every
+
+    def snapshot_classifiers(self, version: int) -> None:
+        """Write the full naive Bayes and linear state as of ``version``."""
+        from sentistream.session import cut_lineage
+
+        self._write_snapshot("nb", cut_lineage(self.load_nb(version)), version)
+        self._write_snapshot("linear", cut_lineage(self.load_linear(version)), version)
+
+    def snapshot_kmeans(self, version: int) -> None:
+        from sentistream.session import cut_lineage
+
+        state = self.load_kmeans(version)
+        if state is not None:
+            self._write_snapshot("kmeans", cut_lineage(state), version)
+
     # -- naive Bayes ----------------------------------------------------------
     def load_nb(self, upto: int | None = None) -> DataFrame:
         """Naive Bayes state ``(label, idx, total)`` as of version ``upto`` (default newest)."""
-        part = self._part("nb", "versions", upto)
-        if part is None:
+        snap_v, snap = self._snapshot("nb", "versions", upto)
+        part = self._part("nb", "versions", upto, after=snap_v)
+        parts = [p.select("label", "idx", "total") for p in (snap, part) if p is not None]
+        if not parts:
             return naive_bayes.merge(naive_bayes.class_rows(self.spark).limit(0))
-        return naive_bayes.merge(part.select("label", "idx", "total"))
+        return naive_bayes.merge(*parts)
 
     # -- linear ---------------------------------------------------------------
     def load_linear(self, upto: int | None = None) -> DataFrame:
         """Linear weights ``(model, idx, weight)`` as of version ``upto``."""
-        deltas = self._part("linear", "versions", upto)
-        meta = self._part("linear_meta", "versions", upto)
+        snap_v, snap = self._snapshot("linear", "versions", upto)
+        deltas = self._part("linear", "versions", upto, after=snap_v)
+        meta = self._part("linear_meta", "versions", upto, after=snap_v)
         if deltas is None or meta is None:
-            return linear.empty_weights(self.spark)
-        return linear.load(None, deltas.withColumnRenamed("version", "seq"), meta.withColumnRenamed("version", "seq"))
+            return snap if snap is not None else linear.empty_weights(self.spark)
+        return linear.load(snap, deltas.withColumnRenamed("version", "seq"), meta.withColumnRenamed("version", "seq"))
 
     # -- k-means --------------------------------------------------------------
     def load_kmeans(self, upto: int | None = None) -> DataFrame | None:
         """Centres and sizes as of version ``upto`` (version 0 holds the seeds)."""
-        deltas = self._part("kmeans", "kmeans_versions", upto)
-        meta = self._part("kmeans_meta", "kmeans_versions", upto)
+        snap_v, snap = self._snapshot("kmeans", "kmeans_versions", upto)
+        deltas = self._part("kmeans", "kmeans_versions", upto, after=snap_v)
+        meta = self._part("kmeans_meta", "kmeans_versions", upto, after=snap_v)
         if deltas is None or meta is None:
-            return None
-        return kmeans.load(None, deltas.withColumnRenamed("version", "seq"), meta.withColumnRenamed("version", "seq"))
+            return snap
+        return kmeans.load(snap, deltas.withColumnRenamed("version", "seq"), meta.withColumnRenamed("version", "seq"))

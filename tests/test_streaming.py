@@ -93,3 +93,18 @@ def test_redelivery_is_idempotent(spark):
     w1 = {(r.model, r.idx): round(r.weight, 9) for r in once.load_linear().collect()}
     w2 = {(r.model, r.idx): round(r.weight, 9) for r in twice.load_linear().collect()}
     assert w1 == w2 and w1
+
+
+def test_snapshots_do_not_change_loads(spark):
+    lines = _lines(spark, n=45, seed=4)
+    plain = ModelStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), snapshot_every=10_000)
+    snapped = ModelStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), snapshot_every=3)
+    for i, part in enumerate([lines.where(F.col("batch_no") <= 6), lines.where(F.col("batch_no") > 6)]):
+        jobs.TrainClassifiers(plain)(part, i)
+        jobs.TrainClassifiers(snapped)(part, i)
+    assert spark.read.parquet(snapped.path("snapshots/nb")).select("version").distinct().count() >= 1
+    for upto in (None, 4, 7):
+        assert {(r.label, r.idx): round(r.total, 9) for r in plain.load_nb(upto).collect()} == \
+            {(r.label, r.idx): round(r.total, 9) for r in snapped.load_nb(upto).collect()}
+        assert {(r.model, r.idx): round(r.weight, 9) for r in plain.load_linear(upto).collect()} == \
+            {(r.model, r.idx): round(r.weight, 9) for r in snapped.load_linear(upto).collect()}
