@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentistream.llm import line_dedup, packing
+from sentistream.llm import line_dedup, mixing, ngram_join, packing, url_filter, vector_dedup
 
 
 def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,3 +22,24 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         vocabulary = file.read()
     return packing.pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), vocabulary)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles and the group of documents that are at least 75 percent alike."""
+    return ngram_join.similar_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per embedding: how many others are at least 0.95 alike by cosine, and the group they form."""
+    return vector_dedup.link_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page: host, path, the deciding rule and whether it is allowed or blocked."""
+    return url_filter.judge(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The reading plan of all documents: which is read in which epoch, at what place and with what weight of its source."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return mixing.mix(docs).select("doc_id", "source", "mix_weight", "mix_epoch", "mix_block", "mix_place")
