@@ -9,7 +9,8 @@ The join works on groups, as copies of one text would otherwise give all their p
 1. Texts with the same set of shingles are one.
 2. In each bucket (the texts whose prefix has a certain shingle) every text is compared with one pivot.  Links join texts
    into groups.  Another round takes other pivots, where a bucket still holds several groups.
-3. What is left are pairs in one bucket but in different groups; all of them that share enough are compared.
+3. What is left are pairs in one bucket but in different groups; all of them whose prefixes share as much as those of
+   similar texts must are compared.
 
 So no similar pair can keep two groups apart, and texts of one group are not compared over and over.
 """
@@ -21,7 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentistream.llm.shingles import Shingler, mix
@@ -100,6 +101,18 @@ def _prefixes(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
     return docs.mapInArrow(cut, "id long, n long, a long, b long, need long, prefix array<long>")
 
 
+def _least_matches(n: Column, need: Column, other_n: Column, other_need: Column, percent: int) -> Column:
+    """How many shingles the prefixes of two similar sets share at least.
+
+    Of the set whose prefix ends first, what it shares lies either in both prefixes or behind its own.
+    """
+    def behind(size: Column, extra: Column) -> Column:
+        return F.floor((size * percent + 99) / 100) - extra
+
+    overlap = F.floor(((n + other_n) * percent + percent + 99) / (100 + percent))
+    return F.greatest(overlap - F.greatest(behind(n, need), behind(other_n, other_need)), F.least(need, other_need))
+
+
 def similar_groups(docs: DataFrame, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: ``key``, n_shingles and component_id, the smallest key that links of similar texts lead to.
 
@@ -127,26 +140,32 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, key: str = "doc_id",
     texts = rows.where("id IS NOT NULL")
 
     fits = (F.col("n") * 100 >= F.col("other.n") * percent) & (F.col("other.n") * 100 >= F.col("n") * percent)
+    least = _least_matches(F.col("n"), F.col("need"), F.col("other.n"), F.col("other.need"), percent)
+    matches = F.count(F.lit(1)).alias("matches")
     links: list[DataFrame] = []
     groups = None
     for turn in range(PIVOT_ROUNDS + 1):
         here = shared.withColumn("component", F.col("id"))
         if groups is not None:
+            bucket = Window.partitionBy("hash")
             here = (shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-                    .withColumn("several", F.min("component").over(Window.partitionBy("hash")) != F.max("component").over(Window.partitionBy("hash")))
+                    .withColumn("several", F.min("component").over(bucket) != F.max("component").over(bucket))
                     .where("several").drop("several"))
         if turn < PIVOT_ROUNDS:
+            # each text is compared with the pivot that it meets most often
             rank = F.xxhash64("hash", "id") if turn else F.col("id")
-            pivot = F.min(F.struct(rank.alias("rank"), "id", "n", "component")).over(Window.partitionBy("hash"))
+            pivot = F.min(F.struct(rank.alias("rank"), "id", "n", "need", "component")).over(Window.partitionBy("hash"))
             pairs = (here.withColumn("other", pivot).where(F.col("component") != F.col("other.component")).where(fits)
-                     .select(F.least("id", "other.id").alias("left_id"), F.greatest("id", "other.id").alias("right_id")).distinct())
+                     .groupBy("id", F.col("other.id").alias("pivot")).agg(matches, F.min(least).alias("least"))
+                     .where("2 * matches >= least")
+                     .groupBy("id").agg(F.max_by("pivot", F.struct("matches", "pivot")).alias("pivot"))
+                     .select(F.least("id", "pivot").alias("left_id"), F.greatest("id", "pivot").alias("right_id")).distinct())
         else:
             here = keep(here, "left")
             other = here.select("hash", F.struct("id", "n", "need", "component").alias("other"))
             pairs = (here.join(other, "hash").where(F.col("component") < F.col("other.component")).where(fits)
                      .groupBy(F.col("id").alias("left_id"), F.col("other.id").alias("right_id"))
-                     .agg(F.count(F.lit(1)).alias("matches"), F.min(F.least("need", "other.need")).alias("need"))
-                     .where("matches >= need").select("left_id", "right_id"))
+                     .agg(matches, F.min(least).alias("least")).where("matches >= least").select("left_id", "right_id"))
         found = keep(verified(keep(pairs, f"pairs-{turn}"), texts, percent).select("left_id", "right_id"), f"links-{turn}")
         links.append(found)
         groups = components(reduce(DataFrame.unionAll, links))
