@@ -8,7 +8,7 @@ The join works on groups, as copies of one text would otherwise give all their p
 
 1. Texts with the same set of shingles are one.
 2. In each bucket (the texts whose prefix has a certain shingle) every text is compared with one pivot.  Links join texts
-   into groups.  Another round takes other pivots, where a bucket still holds several groups.
+   into groups.  Further rounds take other pivots, where a bucket still holds several groups.
 3. What is left are pairs in one bucket but in different groups; all of them whose prefixes share as much as those of
    similar texts must are compared.
 
@@ -31,7 +31,7 @@ from sentistream.session import scratch_path
 
 COMMON = 200_000  # shingles whose frequency orders them; further ones count as rare, which costs time, not pairs
 EXTRA = 3  # a prefix is lengthened by this many shingles at most
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 3
 _COUNTED = 1 << 22  # hashes counted together
 
 
@@ -153,7 +153,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, key: str = "doc_id",
                     .where("several").drop("several"))
         if turn < PIVOT_ROUNDS:
             # each text is compared with the pivot that it meets most often
-            rank = F.xxhash64("hash", "id") if turn else F.col("id")
+            rank = F.xxhash64(F.lit(turn), "id") if turn else F.col("id")  # one order for all buckets
             pivot = F.min(F.struct(rank.alias("rank"), "id", "n", "need", "component")).over(Window.partitionBy("hash"))
             pairs = (here.withColumn("other", pivot).where(F.col("component") != F.col("other.component")).where(fits)
                      .groupBy("id", F.col("other.id").alias("pivot")).agg(matches, F.min(least).alias("least"))

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentistream.llm import line_dedup, mixing, ngram_join, packing, url_filter, vector_dedup
+from sentistream.llm import (
+    language,
+    line_dedup,
+    mixing,
+    ngram_join,
+    packing,
+    repeated_bytes,
+    toxicity,
+    url_filter,
+    vector_dedup,
+)
 
 
 def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,3 +53,29 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reading plan of all documents: which is read in which epoch, at what place and with what weight of its source."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return mixing.mix(docs).select("doc_id", "source", "mix_weight", "mix_epoch", "mix_block", "mix_place")
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the probabilities of low quality and of toxicity, and whether it is toxic."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return toxicity.classify(docs, toxicity_chain(docs, sf_dir)).drop("text")
+
+
+def toxicity_chain(docs: DataFrame, sf_dir: str) -> toxicity.Chain:
+    """The chain from low quality to toxicity, fitted on the labels of the folder."""
+    labels = docs.sparkSession.read.parquet(f"{sf_dir}/labels.parquet")
+    return toxicity.train(docs, labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic"), ["low_quality", "toxic"])
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its predicted language; a quarter of the documents, by their id, is held out from learning."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+
+
+def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how many bytes strings of 400 bytes found elsewhere cover, and a digest of the others."""
+    kept = repeated_bytes.remove_repeated(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
