@@ -135,7 +135,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, key: str = "doc_id",
 
     heads = (_prefixes(rows.where("id IS NOT NULL"), common, percent).groupBy("n", "a", "b")
              .agg(F.min("id").alias("id"), F.min_by(F.struct("need", "prefix"), "id").alias("p")))
-    buckets = heads.select("id", "n", "p.need", F.explode("p.prefix").alias("hash"))
+    buckets = heads.select("id", "n", "p.need", F.posexplode("p.prefix").alias("at", "hash"))
     shared = keep(buckets.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("hash"))).where("size > 1").drop("size"), "shared")
     texts = rows.where("id IS NOT NULL")
 
@@ -163,9 +163,15 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, key: str = "doc_id",
         else:
             here = keep(here, "left")
             other = here.select("hash", F.struct("id", "n", "need", "component").alias("other"))
-            pairs = (here.join(other, "hash").where(F.col("component") < F.col("other.component")).where(fits)
-                     .groupBy(F.col("id").alias("left_id"), F.col("other.id").alias("right_id"))
-                     .agg(matches, F.min(least).alias("least")).where("matches >= least").select("left_id", "right_id"))
+            # the first shingle that two similar sets share stands very early in the smaller one
+            early = F.col("at") <= F.col("n") - F.floor((2 * percent * F.col("n") + 99 + percent) / (100 + percent))
+            met = (here.where(early).join(other, "hash").where(F.col("n") <= F.col("other.n"))
+                   .where(F.col("component") != F.col("other.component")).where(fits)
+                   .groupBy(F.col("id").alias("left_id"), F.col("other.id").alias("right_id")).agg(F.min(least).alias("least")))
+            lists = here.groupBy("id").agg(F.collect_set("hash").alias("hashes"))
+            pairs = (met.join(lists.select(F.col("id").alias("left_id"), F.col("hashes").alias("mine")), "left_id")
+                     .join(lists.select(F.col("id").alias("right_id"), F.col("hashes").alias("yours")), "right_id")
+                     .where(F.size(F.array_intersect("mine", "yours")) >= F.col("least")).select("left_id", "right_id"))
         found = keep(verified(keep(pairs, f"pairs-{turn}"), texts, percent).select("left_id", "right_id"), f"links-{turn}")
         links.append(found)
         groups = components(reduce(DataFrame.unionAll, links))
