@@ -124,13 +124,15 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, key: str = "doc_id",
                 parts = parts.as_py()
                 at = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in parts])
                 single = np.concatenate([np.full(p["last"] + 1 - p["first"], p["n"] == 1) for p in parts])
+                # only windows of runs that are not yet known as repeated need their place
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), row.as_py(), np.int64)), pa.array(at), pa.array(single),
-                     pa.array(hasher.between(sums, at, at + length).view(np.int64))], ["row", "at", "single", "window"])
+                    [pa.array(np.full(len(at), row.as_py(), np.int64), mask=~single), pa.array(at, mask=~single),
+                     pa.array(hasher.between(sums, at, at + length).view(np.int64))], ["row", "at", "window"])
 
-    once = rows.select("row", "text").join(edges, "row")
-    windows = once.mapInArrow(spread, "row long, at long, single boolean, window long").dropDuplicates(["row", "at"])
-    again = (windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.collect_list(F.when(F.col("single"), F.struct("row", "at"))).alias("places"))
+    # all columns of rows go through both joins with the texts, so that these share one shuffle
+    windows = rows.join(edges, "row").mapInArrow(spread, "row long, at long, window long")
+    place = F.when(F.col("row").isNotNull(), F.struct("row", "at"))
+    again = (windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.collect_list(place).alias("places"))
              .where("n > 1").select(F.explode("places").alias("p")).select("p.row", F.col("p.at").alias("first"), F.col("p.at").alias("last")))
     whole = runs.join(kinds.where("n > 1").select("anchor", "digest", "check"), ["anchor", "digest", "check"], "left_semi").select("row", "first", "last")
     spans = whole.unionByName(again).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
