@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE = 20_000  # labelled documents that the tables are counted on
-WORDS = 40_000
-GRAMS = 40_000
+SAMPLE = 6_000  # labelled documents that the tables are counted on
+WORDS = 10_000
+GRAMS = 15_000
 LONGEST = 5
 _MEMORY = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
