@@ -70,11 +70,12 @@ class Chain:
         return x
 
     def predict(self, texts: list[str | None]) -> np.ndarray:
-        """Probabilities, one row per text and one column per category."""
+        """Probabilities, one row per text and one column per category; a text without words has none of them."""
         x = self.inputs(texts)
+        worded = x[:, [-2]] > 0
         for w in self.weights:
             x = np.column_stack((x, _probability(x, w)))
-        return x[:, x.shape[1] - len(self.weights):]
+        return x[:, x.shape[1] - len(self.weights) :] * worded
 
 
 def train(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = SAMPLE, key: str = "doc_id",
