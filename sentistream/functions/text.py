@@ -32,8 +32,8 @@ DIGIT_PATTERN = r"[\d]"
 SINGLE_LETTER_PATTERN = _B + r"[a-zA-Z]" + _B
 TIME_SUFFIX_PATTERN = _B + r"[a,p,t,A,P,T,R,S,s,n,N][m,M,H,h,t,T,D,d]" + _B
 SPACE_RUN_PATTERN = " +"
-OUTER_SPACE_PATTERN = r"^\s+|\s+$"
-STRIP_PATTERN = "^" + _UNICODE_SPACE + "+|" + _UNICODE_SPACE + "+$"
+OUTER_SPACE_PATTERN = r"^\s+|\s+\z"
+STRIP_PATTERN = "^" + _UNICODE_SPACE + "+|" + _UNICODE_SPACE + r"+\z"
 
 # Informal fused words that tokenizing splits in two, as (first, second) halves.
 FUSED_WORDS = (("can", "not"), ("gim", "me"), ("gon", "na"),

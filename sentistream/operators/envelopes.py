@@ -58,7 +58,7 @@ def _label_expr(member: str) -> F.Column:
     kind = F.expr(f"schema_of_variant(variant_get({member}, '$.label'))")
     as_string = F.expr(f"try_variant_get({member}, '$.label', 'string')")
     return (F.when(kind.isin(*_INT_TYPES), F.expr(f"try_variant_get({member}, '$.label', 'bigint')"))
-            .when((kind == "STRING") & as_string.rlike(r"^-?[0-9]+$"), as_string.try_cast("bigint"))
+            .when((kind == "STRING") & as_string.rlike(r"\A-?[0-9]+\z"), as_string.try_cast("bigint"))
             .otherwise(F.lit(None).cast("bigint")))
 
 

@@ -69,7 +69,7 @@ def quarantine_bad_input(spark: SparkSession, d: str) -> DataFrame:
     """Rejected pieces and records, written aside with their source line, counted per batch and reason."""
     path = scratch_path(spark, "quarantine")
     write_partitions(E.rejects(_train(spark, d)), path, "batch_no")
-    return E.reject_counts(spark.read.parquet(path)).select("batch_no", "reason", "n")
+    return E.reject_counts(spark.read.parquet(path)).select(F.col("batch_no").cast("bigint"), "reason", "n")
 
 
 def _text_step(step):
@@ -426,7 +426,7 @@ def write_report(spark: SparkSession, d: str) -> DataFrame:
     path = scratch_path(spark, "reports")
     write_partitions(report, path, "batch_no")
     write_partitions(report, path, "batch_no")  # rewriting a batch replaces it
-    return spark.read.parquet(path).select("model", "batch_no", "n", "precision", "recall", "f1", "accuracy")
+    return spark.read.parquet(path).select("model", F.col("batch_no").cast("bigint"), "n", "precision", "recall", "f1", "accuracy")
 
 
 # --- clustering -------------------------------------------------------------
