@@ -222,6 +222,22 @@ def nb_predict(spark: SparkSession, d: str) -> DataFrame:
     return _keys(preds.select(*RECORD_KEYS, "label", "prediction"))
 
 
+def daily_sentiment(spark: SparkSession, d: str) -> DataFrame:
+    """Messages of the corpus per UTC day, and how many of them naive Bayes, trained on the training stream, finds positive.
+
+    Rows of the same id, time and text are one message; the corpus's own labels are not used.
+    """
+    model = cut_lineage(naive_bayes.train(line_features(spark, table(d, TRAIN))))
+    messages = read_corpus(spark, table(d, CORPUS)).where("text IS NOT NULL").select("tweet_id", "posted_at", "text").distinct()
+    cleaned = FE.with_record_id(cut_lineage(messages.select("tweet_id", "posted_at", T.clean_text(F.col("text")).alias("text"))))
+    keep = ["tweet_id", "posted_at"]
+    path = scratch_path(spark, "daily_sentiment")
+    score(FE.featurize(cleaned, keep), keep, nb=naive_bayes.scorer(model)).select(*keep, "prediction").write.parquet(path)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("posted_at") / 86400).cast("int"))
+    return spark.read.parquet(path).groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == CLASSES[1]).alias("n_positive"))
+
+
 def _linear_weights(spark, d, model):
     trained = TR.train_lines(spark, table(d, TRAIN))
     return trained.weights().where(F.col("model") == model).select("idx", "weight")

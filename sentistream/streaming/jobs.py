@@ -6,9 +6,12 @@ capture is replayed faster than real time); they are processed in
 ``batch_no`` order and each non-empty interval becomes one model version,
 exactly as if every interval had been its own micro-batch.
 
+Micro-batches may begin and end anywhere: more lines for an interval that an
+earlier one has seen add to it.
+
 Handlers are idempotent: a micro-batch delivered again (after a failure or
-by an at-least-once sink) starts from the newest version *before* its first
-interval and rewrites the same versions with the same content.  Progress of
+by an at-least-once sink) starts from the newest version of the micro-batches
+before it and replaces its own versions with the same content.  Progress of
 the source is kept in the query's checkpoint folder, so a restarted query
 resumes with the next file and the models resume from their last version.
 """
@@ -30,9 +33,10 @@ from sentistream.plans.frontend import LINE_KEEP
 from sentistream.plans.training import LINE_ORDER, batch_report, number_batches
 from sentistream.session import cut_lineage
 from sentistream.sources.lines import interval_of, read_line_stream
-from sentistream.streaming.store import ModelStore, write_partitions, write_versions
+from sentistream.streaming.store import ModelStore, read_or_none, write_attempt, write_partitions
 
 LO, HI = CLASSES
+SEEDS = -1  # number of the commit that holds the first centres
 
 
 def _with_interval(lines: DataFrame, interval_s: int) -> DataFrame:
@@ -53,6 +57,23 @@ def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:
     write_partitions(df.withColumn("stream_batch", F.lit(batch_id).cast("bigint")), path, "stream_batch")
 
 
+def write_running(spark: SparkSession, counts: str, path: str, group: list[str], batch_id: int) -> DataFrame:
+    """Add up the counts that micro-batches have written to ``counts``, and write their running sums over the intervals.
+
+    Sums are written from the first interval on that this micro-batch holds, since lines may arrive late or in parts; of
+    several sums for an interval, that of the last micro-batch is right.  Returns the counts of this micro-batch's intervals.
+    """
+    parts = spark.read.parquet(counts).where(F.col("stream_batch") <= batch_id)
+    cells = [c for c in parts.columns if c not in (*group, "batch_no", "stream_batch")]
+    here = parts.where(F.col("stream_batch") == batch_id).select("batch_no").distinct()
+    whole = cut_lineage(parts.groupBy(*group, "batch_no").agg(*[F.sum(c).alias(c) for c in cells]))
+    so_far = Window.partitionBy(*group).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = whole.select(*group, "batch_no", *[F.sum(c).over(so_far).alias(c) for c in cells])
+    first = here.agg(F.min("batch_no")).first()[0]
+    write_batch_output(sums.where(F.col("batch_no") >= first), path, batch_id)
+    return whole.join(here, "batch_no", "left_semi")
+
+
 def quarantine(lines: DataFrame, path: str, batch_id: int) -> None:
     """Write the micro-batch's rejected pieces and records with their source line and reason."""
     write_batch_output(rejects(lines), path, batch_id)
@@ -71,20 +92,18 @@ class TrainClassifiers:
         lines = _with_interval(lines, self.interval_s)
         quarantine(lines, self.store.path("quarantine"), batch_id)
         feats = batch_features(lines, self.feature_spec)
-        first = feats.agg(F.min("batch_no")).first()[0]
-        if first is None:
+        if feats.isEmpty():
             return
-        prev = self.store.last_before(first)
+        prev = self.store.last_before(batch_id)
         seq0 = prev["version"] if prev else 0
         feats = cut_lineage(number_batches(feats, "batch_no", first_seq=seq0 + 1))
         nb_delta = cut_lineage(naive_bayes.nb_sums(feats, ["seq"]))
         start = self.store.load_linear(upto=seq0) if prev else None
         fold = linear.fold(feats, LINE_ORDER, self.linear_spec, start_weights=start,
                            start_t=prev["t"] if prev else 0)
-        commit = seq0 + 1
-        write_versions(nb_delta.withColumnRenamed("seq", "version"), self.store.path("nb"), commit)
-        write_versions(fold.deltas.withColumnRenamed("seq", "version"), self.store.path("linear"), commit)
-        write_versions(fold.meta.withColumnRenamed("seq", "version"), self.store.path("linear_meta"), commit)
+        attempt = self.store.new_attempt(batch_id)
+        for name, part in (("nb", nb_delta), ("linear", fold.deltas), ("linear_meta", fold.meta)):
+            write_attempt(part.withColumnRenamed("seq", "version"), self.store.path(name), attempt)
         per_batch = (feats.groupBy("seq", "batch_no")
                      .agg(F.count(F.lit(1)).alias("records"),
                           F.count_if(F.col("label") == LO).alias("neg"),
@@ -99,9 +118,9 @@ class TrainClassifiers:
             (F.lit(prev["n_pos"] if prev else 0) + F.sum("pos").over(w)).alias("n_pos"),
             (F.lit(prev["mass"] if prev else 0.0) + F.sum(F.coalesce("dmass", F.lit(0.0))).over(w)).alias("mass"),
             (F.lit(prev["t"] if prev else 0) + F.sum("records").over(w)).alias("t"))
-        write_versions(summary, self.store.path("versions"), commit)
+        self.store.publish(summary, batch_id, attempt)
         last = seq0 + feats.select("seq").distinct().count()
-        if self.store.snapshot_due(commit, last):
+        if self.store.snapshot_due(seq0 + 1, last):
             self.store.snapshot_classifiers(last)
 
 
@@ -116,7 +135,6 @@ class TrainClusters:
     stop_requested: bool = False
 
     def _stopped(self) -> bool:
-        from sentistream.streaming.store import read_or_none
         stop = read_or_none(self.store.spark, self.store.path("kmeans_stop"))
         return stop is not None and stop.limit(1).count() > 0
 
@@ -126,23 +144,24 @@ class TrainClusters:
             self.stop_requested = True
             return
         feats = batch_features(lines, self.feature_spec)
-        first = feats.agg(F.min("batch_no")).first()[0]
-        if first is None:
+        if feats.isEmpty():
             return
-        prev = self.store.last_before(first, "kmeans_versions")
+        kind = "kmeans_versions"
+        prev = self.store.last_before(batch_id, kind)
         seq0 = prev["version"] if prev else 0
         feats = cut_lineage(number_batches(feats, "batch_no", first_seq=seq0 + 1))
         period = self.spec.period
-        if prev is None:
+        if prev is None:  # the seeds are a commit of their own, before all micro-batches
+            attempt = self.store.new_attempt(SEEDS, kind)
             seeds = kmeans.seed_plus_plus(feats.where(F.col("seq") == 1), self.spec)
-            write_versions(seeds.select("cluster", "idx", F.col("value").alias("delta"),
-                                        F.lit(0).cast("bigint").alias("version")), self.store.path("kmeans"), 0)
-            write_versions(spark.createDataFrame([(k, 0.0, 0.0, 1.0, 0) for k in range(kmeans.K)],
-                                                 "cluster int, m double, n double, scale double, version bigint"),
-                           self.store.path("kmeans_meta"), 0)
-            write_versions(spark.createDataFrame([(0, 0, None, None)],
-                                                 "version long, batch_no long, drift0 double, drift1 double"),
-                           self.store.path("kmeans_versions"), 0)
+            write_attempt(seeds.select("cluster", "idx", F.col("value").alias("delta"),
+                                       F.lit(0).cast("bigint").alias("version")), self.store.path("kmeans"), attempt)
+            write_attempt(spark.createDataFrame([(k, 0.0, 0.0, 1.0, 0) for k in range(kmeans.K)],
+                                                "cluster int, m double, n double, scale double, version bigint"),
+                          self.store.path("kmeans_meta"), attempt)
+            self.store.publish(spark.createDataFrame([(0, 0, None, None)],
+                                                     "version long, batch_no long, drift0 double, drift1 double"),
+                               SEEDS, attempt, kind)
         start = self.store.load_kmeans(upto=seq0)
         snap_seq = (seq0 // period) * period
         snapshot = self.store.load_kmeans(upto=snap_seq) if snap_seq >= period else None
@@ -152,16 +171,16 @@ class TrainClusters:
         fold = kmeans.fold(feats, LINE_ORDER, start, self.spec, start=start, start_seq=seq0,
                            snapshot=snapshot, last_drift=last_drift)
         fold.deltas.persist()
-        commit = seq0 + 1
-        write_versions(fold.deltas.withColumnRenamed("seq", "version"), self.store.path("kmeans"), commit)
-        write_versions(fold.meta.select("cluster", "m", "n", "scale", F.col("seq").alias("version")),
-                       self.store.path("kmeans_meta"), commit)
+        attempt = self.store.new_attempt(batch_id, kind)
+        write_attempt(fold.deltas.withColumnRenamed("seq", "version"), self.store.path("kmeans"), attempt)
+        write_attempt(fold.meta.select("cluster", "m", "n", "scale", F.col("seq").alias("version")),
+                      self.store.path("kmeans_meta"), attempt)
         drift = fold.drift.groupBy("seq").agg(F.max(F.when(F.col("cluster") == 0, F.col("drift"))).alias("drift0"),
                                               F.max(F.when(F.col("cluster") == 1, F.col("drift"))).alias("drift1"))
         trained = (feats.where(F.col("seq") <= fold.batches_trained).select("seq", "batch_no").distinct()
                    .join(drift, "seq", "left").select(F.col("seq").alias("version"), "batch_no", "drift0", "drift1"))
-        write_versions(trained, self.store.path("kmeans_versions"), commit)
-        if fold.batches_trained > seq0 and self.store.snapshot_due(commit, fold.batches_trained):
+        self.store.publish(trained, batch_id, attempt, kind)
+        if fold.batches_trained > seq0 and self.store.snapshot_due(seq0 + 1, fold.batches_trained):
             self.store.snapshot_kmeans(fold.batches_trained)
         if fold.converged:
             stop_batch = feats.where(F.col("seq") == fold.stop_seq).select("batch_no").first()[0]
@@ -174,8 +193,8 @@ class TrainClusters:
 class EvaluateClassifiers:
     """Score every non-empty interval with the four saved models and report.
 
-    Writes the per-interval report and confusion counts (one partition per
-    interval) and, when the ``horizon``-th non-empty interval arrives, the
+    Writes the per-interval report, the confusion counts and their running sums
+    (one partition per micro-batch; ``read_newest`` reads the reports) and, when the ``horizon``-th non-empty interval arrives, the
     cumulative class-0 report once.  Scoring goes on afterwards.
     """
 
@@ -187,7 +206,6 @@ class EvaluateClassifiers:
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         from sentistream.plans.training import final_report
-        from sentistream.streaming.store import read_or_none
 
         spark = lines.sparkSession
         quarantine(lines, f"{self.out_root}/quarantine", batch_id)
@@ -199,7 +217,8 @@ class EvaluateClassifiers:
         preds = score(feats, LINE_KEEP, nb=nb, linear=weights)
         wide = cut_lineage(metrics.confusion_wide(preds, ["model", "batch_no"]))
         write_batch_output(wide, f"{self.out_root}/confusion", batch_id)
-        write_batch_output(batch_report(wide), f"{self.out_root}/batch_report", batch_id)
+        whole = write_running(spark, f"{self.out_root}/confusion", f"{self.out_root}/running_confusion", ["model"], batch_id)
+        write_batch_output(batch_report(whole), f"{self.out_root}/batch_report", batch_id)
         done = read_or_none(spark, f"{self.out_root}/report_at_horizon")
         if done is not None and done.limit(1).count() > 0:
             return
@@ -217,7 +236,7 @@ class EvaluateClassifiers:
 @dataclass
 class AnalyzeClusters:
     """Assign every record to the saved centres, project each interval to 2-D,
-    and keep label-by-cluster counts per interval."""
+    and keep label-by-cluster counts per interval and their running sums."""
 
     store: ModelStore
     out_root: str
@@ -241,18 +260,19 @@ class AnalyzeClusters:
             F.count_if((F.col("label") == lab) & (F.col("cluster") == k)).alias(f"n_{lab}_{k}")
             for lab in CLASSES for k in range(kmeans.K)])
         write_batch_output(counts, f"{self.out_root}/contingency", batch_id)
+        write_running(lines.sparkSession, f"{self.out_root}/contingency", f"{self.out_root}/running_contingency", [], batch_id)
 
 
 @dataclass
 class WriteFeatures:
-    """Featurize every micro-batch into a feature table partitioned by interval."""
+    """Featurize every micro-batch into a feature table partitioned by micro-batch."""
 
     path: str
     feature_spec: FeatureSpec = field(default_factory=FeatureSpec)
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         feats = batch_features(lines, self.feature_spec)
-        write_partitions(feats.drop("_rid", "received_at"), self.path, "batch_no")
+        write_batch_output(feats.drop("_rid", "received_at"), self.path, batch_id)
 
 
 @dataclass

@@ -8,26 +8,28 @@ A version holds only what the batch changed:
   scale factors ``(model, scale, n_rows)``  (w_v = scale_v w_{v-1} + delta_v);
 * ``kmeans/``       centre deltas ``(cluster, idx, delta)`` and ``kmeans_meta/``
   ``(cluster, m, n, scale)``; version 0 holds the seeds;
-* ``versions/``     one summary row per version, written last.  A version
-  exists only once its summary row does, so a batch that dies half-way
-  leaves nothing visible, and its retry overwrites the same partitions.
+* ``versions/``     one summary row per version, written last.
+
+Each micro-batch is one *commit*, named by its id in the stream, so one store
+belongs to one stream checkpoint.  Every attempt at a commit writes to folders
+of its own; the summary rows, one file written last, name the attempt.  A
+version exists only once its summary row does, and the newest attempt of a
+commit counts.  A batch that dies half-way leaves nothing visible, and a
+repeated one replaces what it had written.  An interval that is spread over
+two micro-batches gets a version from each.
 
 Every ``snapshot_every`` versions the full state is also written under
-``snapshots/``; loading version v starts from the newest snapshot at or
-below v and adds only the later deltas, so the cost of a load does not grow
-with the age of the stream.
-
-Each micro-batch writes its versions as one *commit* partition, named by the
-first version it holds, with dynamic partition overwrite: a micro-batch
-delivered again starts from the same version, so it replaces its own commit
-and never duplicates it, and a replay of many intervals does not create one
-folder per interval.  Loading version v is one
-aggregation over the versions up to v (naive Bayes sums add; linear and
-centre deltas are scaled by the later versions' factors).
+``snapshots/``, again with a row that names the complete ones; loading version
+v starts from the newest snapshot at or below v and adds only the later
+deltas, so the cost of a load does not grow with the age of the stream.
+Loading is one aggregation (naive Bayes sums add; linear and centre deltas are
+scaled by the later versions' factors).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -35,11 +37,9 @@ from pyspark.sql.utils import AnalysisException
 from sentistream.operators import kmeans, linear, naive_bayes
 
 
-def write_versions(df: DataFrame, path: str, commit: int) -> None:
-    """Write the versions in ``df`` as commit ``commit``, replacing an earlier attempt of it."""
-    (df.withColumn("commit", F.lit(commit).cast("bigint")).coalesce(4)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("commit").parquet(path))
+def write_attempt(df: DataFrame, path: str, attempt: str) -> None:
+    """Write ``df`` to the folder of one attempt."""
+    df.write.parquet(f"{path}/attempt={attempt}")
 
 
 def write_partitions(df: DataFrame, path: str, column: str) -> None:
@@ -55,6 +55,13 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_newest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Rows written per micro-batch, only those of the last micro-batch that wrote their ``keys``."""
+    rows = spark.read.parquet(path)
+    last = rows.groupBy(*keys).agg(F.max("stream_batch").alias("stream_batch"))
+    return rows.join(last, [*keys, "stream_batch"], "left_semi").drop("stream_batch")
+
+
 class ModelStore:
     """The classifier and cluster versions kept under one folder."""
 
@@ -67,24 +74,35 @@ class ModelStore:
         return f"{self.root}/{name}"
 
     # -- versions -------------------------------------------------------------
-    def versions(self, kind: str = "versions") -> DataFrame | None:
-        """Committed version summaries (None when nothing was written yet)."""
-        v = read_or_none(self.spark, self.path(kind))
-        return v.drop("commit") if v is not None else None
-
-    def _committed(self, kind: str, upto: int | None) -> DataFrame | None:
-        v = self.versions(kind)
-        if v is None:
+    def _visible(self, kind: str) -> DataFrame | None:
+        """Summary rows of the newest attempt of every commit (None when nothing was written yet)."""
+        rows = read_or_none(self.spark, self.path(kind))
+        if rows is None:
             return None
-        v = v.select("version")
-        return v.where(F.col("version") <= upto) if upto is not None else v
+        newest = rows.groupBy("commit").agg(F.max("attempt").alias("attempt"))
+        return rows.join(newest, ["commit", "attempt"], "left_semi")
 
-    def last_before(self, batch_no: int, kind: str = "versions"):
-        """The newest committed summary row of a batch before ``batch_no``, or None."""
-        v = self.versions(kind)
+    def new_attempt(self, commit: int, kind: str = "versions") -> str:
+        """A name for the next attempt at ``commit``; it sorts after the earlier ones."""
+        rows = read_or_none(self.spark, self.path(kind))
+        earlier = rows.where(F.col("commit") == commit).select("attempt").distinct().count() if rows is not None else 0
+        return f"c{commit}-{earlier:06d}-{uuid.uuid4().hex[:12]}"
+
+    def publish(self, summary: DataFrame, commit: int, attempt: str, kind: str = "versions") -> None:
+        """Make the versions in ``summary`` (one row each) visible, by one file."""
+        write_attempt(summary.withColumn("commit", F.lit(commit).cast("bigint")).repartition(1), self.path(kind), attempt)
+
+    def versions(self, kind: str = "versions") -> DataFrame | None:
+        """Summaries of the complete versions (None when nothing was written yet)."""
+        v = self._visible(kind)
+        return v.drop("commit", "attempt") if v is not None else None
+
+    def last_before(self, commit: int, kind: str = "versions"):
+        """The newest summary row of the commits before ``commit``, or None."""
+        v = self._visible(kind)
         if v is None:
             return None
-        return v.where(F.col("batch_no") < batch_no).orderBy(F.col("version").desc()).limit(1).first()
+        return v.where(F.col("commit") < commit).orderBy(F.col("version").desc()).limit(1).first()
 
     def newest(self, kind: str = "versions"):
         v = self.versions(kind)
@@ -93,29 +111,34 @@ class ModelStore:
         return v.orderBy(F.col("version").desc()).limit(1).first()
 
     def _part(self, name: str, kind: str, upto: int | None, after: int | None = None) -> DataFrame | None:
-        committed = self._committed(kind, upto)
+        complete = self._visible(kind)
         data = read_or_none(self.spark, self.path(name))
-        if committed is None or data is None:
+        if complete is None or data is None:
             return None
+        if upto is not None:
+            complete = complete.where(F.col("version") <= upto)
         if after is not None:
-            committed = committed.where(F.col("version") > after)
-        return data.drop("commit").join(F.broadcast(committed), "version", "left_semi")
+            complete = complete.where(F.col("version") > after)
+        return data.join(complete.select("version", "attempt"), ["version", "attempt"], "left_semi").drop("attempt")
 
     # -- snapshots ------------------------------------------------------------
     def _snapshot(self, name: str, kind: str, upto: int | None) -> tuple[int | None, DataFrame | None]:
         """The newest complete snapshot of ``name`` at or below ``upto``."""
-        snaps = read_or_none(self.spark, self.path(f"snapshots/{name}"))
+        complete = read_or_none(self.spark, self.path(f"snapshots/{name}_complete"))
         newest = self.newest(kind)
-        if snaps is None or newest is None:
+        if complete is None or newest is None:
             return None, None
         limit = newest["version"] if upto is None else min(upto, newest["version"])
-        row = snaps.select("version").where(F.col("version") <= limit).agg(F.max("version")).first()
-        if row is None or row[0] is None:
+        row = complete.where(F.col("version") <= limit).orderBy(F.desc("version"), F.desc("attempt")).first()
+        if row is None:
             return None, None
-        return row[0], snaps.where(F.col("version") == row[0]).drop("version")
+        return row["version"], self.spark.read.parquet(self.path(f"snapshots/{name}/attempt={row['attempt']}"))
 
     def _write_snapshot(self, name: str, state: DataFrame, version: int) -> None:
-        state.coalesce(4).write.mode("overwrite").parquet(self.path(f"snapshots/{name}/version={version}"))
+        attempt = f"v{version}-{uuid.uuid4().hex[:12]}"
+        write_attempt(state, self.path(f"snapshots/{name}"), attempt)
+        row = self.spark.range(1).select(F.lit(version).cast("bigint").alias("version"))
+        write_attempt(row.repartition(1), self.path(f"snapshots/{name}_complete"), attempt)
 
     def snapshot_due(self, first: int, last: int) -> bool:
         """Whether versions ``first..last`` cross a multiple of ``snapshot_every``."""

@@ -16,7 +16,7 @@ from sentistream.operators.envelopes import valid_records
 from sentistream.operators.features import featurize, with_record_id
 from sentistream.plans.frontend import LINE_KEEP
 from sentistream.streaming import jobs
-from sentistream.streaming.store import ModelStore
+from sentistream.streaming.store import ModelStore, read_newest
 from tests.helpers import envelope, lines_df
 
 WORDS = "love hate good bad happy sad sunny rainy great awful fun boring".split()
@@ -102,9 +102,69 @@ def test_snapshots_do_not_change_loads(spark):
     for i, part in enumerate([lines.where(F.col("batch_no") <= 6), lines.where(F.col("batch_no") > 6)]):
         jobs.TrainClassifiers(plain)(part, i)
         jobs.TrainClassifiers(snapped)(part, i)
-    assert spark.read.parquet(snapped.path("snapshots/nb")).select("version").distinct().count() >= 1
+    assert spark.read.parquet(snapped.path("snapshots/nb_complete")).select("version").distinct().count() >= 1
     for upto in (None, 4, 7):
         assert {(r.label, r.idx): round(r.total, 9) for r in plain.load_nb(upto).collect()} == \
             {(r.label, r.idx): round(r.total, 9) for r in snapped.load_nb(upto).collect()}
         assert {(r.model, r.idx): round(r.weight, 9) for r in plain.load_linear(upto).collect()} == \
             {(r.model, r.idx): round(r.weight, 9) for r in snapped.load_linear(upto).collect()}
+
+
+def test_interval_split_over_micro_batches(spark):
+    lines = _lines(spark, n=30, seed=5)
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    parts = [lines.where("line_id <= 10"), lines.where("line_id > 10")]  # interval 4 holds lines 9 to 11
+    for i, part in enumerate(parts):
+        jobs.TrainClassifiers(store)(part, i)
+    jobs.TrainClassifiers(store)(parts[1], 1)
+    assert _nb_store(store) == _nb_table(spark, lines)
+    versions = store.versions().orderBy("version").collect()
+    assert [v.version for v in versions] == list(range(1, len(versions) + 1))
+    assert versions[-1].rows_seen == valid_records(lines).count()
+    assert [v.batch_no for v in versions].count(4) == 2
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in (0, 1, 1):
+        jobs.EvaluateClassifiers(store, out)(parts[i], i)
+    seen = {r.batch_no: r["count"] for r in valid_records(lines).groupBy("batch_no").count().collect()}
+    running = read_newest(spark, f"{out}/running_confusion", ["model", "batch_no"]).collect()
+    assert len(running) == 4 * len(seen)
+    assert all(r.n == sum(n for b, n in seen.items() if b <= r.batch_no) for r in running)
+    report = read_newest(spark, f"{out}/batch_report", ["model", "batch_no"]).collect()
+    assert all(r.n == seen[r.batch_no] for r in report) and len(report) == len(running)
+
+
+def test_interrupted_attempt_stays_invisible(spark, monkeypatch):
+    lines = _lines(spark, n=20, seed=6)
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    first, second = lines.where("batch_no <= 4"), lines.where("batch_no > 4")
+    jobs.TrainClassifiers(store)(first, 0)
+    before = _nb_store(store)
+
+    def fail(*args, **kwargs):
+        raise OSError("stopped before the summary was written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "publish", fail)
+        with pytest.raises(OSError):
+            jobs.TrainClassifiers(store)(second, 1)
+    assert _nb_store(store) == before
+    jobs.TrainClassifiers(store)(second, 1)
+    assert _nb_store(store) == _nb_table(spark, lines)
+
+
+def test_clusters_with_split_and_repeated_micro_batches(spark):
+    lines = _lines(spark, n=30, seed=7)
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    parts = [lines.where("line_id <= 10"), lines.where("line_id > 10")]
+    for i in (0, 0, 1, 1):
+        jobs.TrainClusters(store)(parts[i], i)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in (0, 1, 1):
+        jobs.AnalyzeClusters(store, out)(parts[i], i)
+    versions = [v.version for v in store.versions("kmeans_versions").orderBy("version").collect()]
+    assert versions == list(range(len(versions)))
+    sizes = store.load_kmeans().where("idx = -1").agg(F.sum("value")).first()[0]
+    assert sizes == valid_records(lines).count()
+    running = read_newest(spark, f"{out}/running_contingency", ["batch_no"]).orderBy(F.desc("batch_no")).first()
+    assert running.n_0_0 + running.n_0_1 + running.n_4_0 + running.n_4_1 == valid_records(lines).count()
