@@ -101,6 +101,11 @@ def _prefixes(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
     return docs.mapInArrow(cut, "id long, n long, a long, b long, need long, prefix array<long>")
 
 
+def _least_overlap(n: Column, other_n: Column, percent: int) -> Column:
+    """How many shingles two similar sets of these sizes share at least."""
+    return F.floor(((n + other_n) * percent + percent + 99) / (100 + percent))
+
+
 def _least_matches(n: Column, need: Column, other_n: Column, other_need: Column, percent: int) -> Column:
     """How many shingles the prefixes of two similar sets share at least.
 
@@ -109,7 +114,7 @@ def _least_matches(n: Column, need: Column, other_n: Column, other_need: Column,
     def behind(size: Column, extra: Column) -> Column:
         return F.floor((size * percent + 99) / 100) - extra
 
-    overlap = F.floor(((n + other_n) * percent + percent + 99) / (100 + percent))
+    overlap = _least_overlap(n, other_n, percent)
     return F.greatest(overlap - F.greatest(behind(n, need), behind(other_n, other_need)), F.least(need, other_need))
 
 
@@ -162,10 +167,13 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, key: str = "doc_id",
                      .select(F.least("id", "pivot").alias("left_id"), F.greatest("id", "pivot").alias("right_id")).distinct())
         else:
             here = keep(here, "left")
-            other = here.select("hash", F.struct("id", "n", "need", "component").alias("other"))
+            other = here.select("hash", F.struct("id", "n", "need", "component", "at").alias("other"))
             # the first shingle that two similar sets share stands very early in the smaller one
             early = F.col("at") <= F.col("n") - F.floor((2 * percent * F.col("n") + 99 + percent) / (100 + percent))
-            met = (here.where(early).join(other, "hash").where(F.col("n") <= F.col("other.n"))
+            # and in both sets enough shingles follow it to make up the overlap
+            left = F.least(F.col("n") - F.col("at"), F.col("other.n") - F.col("other.at"))
+            enough = left >= _least_overlap(F.col("n"), F.col("other.n"), percent)
+            met = (here.where(early).join(other, "hash").where(F.col("n") <= F.col("other.n")).where(enough)
                    .where(F.col("component") != F.col("other.component")).where(fits)
                    .groupBy(F.col("id").alias("left_id"), F.col("other.id").alias("right_id")).agg(F.min(least).alias("least")))
             lists = here.groupBy("id").agg(F.collect_set("hash").alias("hashes"))
