@@ -42,7 +42,7 @@ class KMeansSpec:
     """Clustering settings: seed, group cap, drift period (1520 batches) and tolerances (0.0005, 0.0009)."""
 
     seed: int = 7
-    rows_per_group: int = 200_000
+    rows_per_group: int = 25_000
     period: int = DRIFT_PERIOD
     tolerances: tuple[float, float] = TOLERANCES
 
@@ -275,7 +275,7 @@ def fold(feats: DataFrame, order_cols: list[str], seeds: DataFrame, spec: KMeans
     deltas_parts, meta_parts, drift_rows = [], [], []
     drift = list(last_drift)
     converged, stop_seq, trained = False, None, start_seq
-    for seqs, n_shards in _plan_segments(sizes, spec.rows_per_group, breaks):
+    for seqs, n_shards in _plan_segments(sizes, spec.rows_per_group, spec.rows_per_group, breaks):
         if drift[0] < spec.tolerances[0] and drift[1] < spec.tolerances[1]:
             converged, stop_seq = True, seqs[0]
             break

@@ -13,13 +13,13 @@ pa          y max(0, 1 - z) / (|x|^2 + 1 / (2C))                   1
 
 with eta = 1 / (alpha (999 + t)) and t counting records from 1 across batches.
 
-**How it is distributed.**  Batches are trained in order.  Consecutive small
-batches form one *segment*, trained record by record inside a single
-``applyInPandas`` group, which is exactly the sequential rule.  A batch larger
-than the per-group cap is split into shards by a hash of the record id;
-every shard trains from the same starting weights and the results are
-averaged, weighted by shard size (parameter mixing).  Groups therefore never
-hold more than ``rows_per_group`` records, however skewed the batches are.
+**How it is distributed.**  Batches are trained in order.  A batch of n records is
+trained in ceil(n / shard_rows) shards, dealt by a hash of the record id; every
+shard starts from the weights before the batch, and the results are averaged by
+shard size (parameter mixing).  Shards of a batch are separate ``applyInPandas``
+groups.  Consecutive batches of one shard each share a group, up to ``run_rows``
+records, which changes where they are trained but not what comes out.  Each model
+has groups of its own.  So no group grows with the stream or with a batch.
 
 **What a batch produces.**  Batch v leaves, per model, a scale factor and a
 sparse delta:  w_v = scale_v w_{v-1} + delta_v  (the intercept is the entry
@@ -50,12 +50,13 @@ DELTA_SCHEMA = "model string, seq long, grp int, n_rows long, scale double, idx
 
 @dataclass(frozen=True)
 class LinearSpec:
-    """Learner settings: L2 penalty alpha = 1e-4 (SGD), C = 0.003 (PA-II), intercept step 0.01, group cap."""
+    """Learner settings: L2 penalty alpha = 1e-4 (SGD), C = 0.003 (PA-II), intercept step 0.01, records per shard and per group."""
 
     alpha: float = 1e-4
     pa_c: float = 0.003
     intercept_decay: float = 0.01
-    rows_per_group: int = 200_000
+    shard_rows: int = 5_000
+    run_rows: int = 25_000
     renormalize_below: float = 1e-6
 
 
@@ -67,89 +68,65 @@ class LinearFold:
     meta: DataFrame
 
 
+def _step(model: str, y: float, z: float, xx: float, t: int, spec: LinearSpec) -> tuple[float, float]:
+    """Step u and shrink s for record number ``t`` with margin ``z`` and squared length ``xx``."""
+    if model == "sgd":
+        eta = 1.0 / (spec.alpha * (999.0 + t))
+        g = 0.0 if z >= 1.0 else (2.0 * (1.0 - z) if z >= -1.0 else 4.0)
+        return eta * y * g, 1.0 - eta * spec.alpha
+    if model == "perceptron":
+        return (y if z <= 0.0 else 0.0), 1.0
+    return y * max(0.0, 1.0 - z) / (xx + 1.0 / (2.0 * spec.pa_c)), 1.0
+
+
 def _train_group(pdf: pd.DataFrame, order_cols: list[str], bias0: dict, t0: int, spec: LinearSpec) -> pd.DataFrame:
-    """Train the three models over one group's records, batch by batch, in order."""
+    """Train one model over one group's records, batch by batch, in order."""
+    model, grp = pdf["model"].iloc[0], int(pdf["grp"].iloc[0])
     pdf = pdf.sort_values(["seq", *order_cols, RID, "idx"], na_position="first", kind="mergesort")
     seq = pdf["seq"].to_numpy()
     rid = pdf[RID].to_numpy()
-    grp = int(pdf["grp"].iloc[0])
     idx = pdf["idx"].to_numpy(dtype="float64", na_value=np.nan)
     has = ~np.isnan(idx)
     uniq, inv = np.unique(idx[has].astype(np.int64), return_inverse=True)
     local = np.full(len(pdf), -1, dtype=np.int64)
     local[has] = inv
     values = pdf["value"].to_numpy(dtype="float64", na_value=0.0)
-    weights = {}
-    for m in MODELS:
-        w = np.zeros(len(uniq))
-        w[local[has]] = pdf[f"w_{m}"].to_numpy(dtype="float64", na_value=0.0)[has]
-        weights[m] = w
-    scale = {m: 1.0 for m in MODELS}
-    bias = {m: float(bias0.get(m, 0.0)) for m in MODELS}
-    t = int(t0)
     labels = pdf["label"].to_numpy()
+    # weights are scale * w, so that shrinking them costs nothing
+    w = np.zeros(len(uniq))
+    w[local[has]] = pdf["weight"].to_numpy(dtype="float64", na_value=0.0)[has]
+    scale, bias, t = 1.0, float(bias0.get(model, 0.0)), int(t0)
 
     rec_start = np.flatnonzero(np.r_[True, (rid[1:] != rid[:-1]) | (seq[1:] != seq[:-1])])
     rec_end = np.r_[rec_start[1:], len(pdf)]
     batch_of_rec = seq[rec_start]
-    batch_breaks = np.flatnonzero(np.r_[True, batch_of_rec[1:] != batch_of_rec[:-1]])
-    batch_breaks_end = np.r_[batch_breaks[1:], len(rec_start)]
+    breaks = np.flatnonzero(np.r_[True, batch_of_rec[1:] != batch_of_rec[:-1]])
     out = []
-    alpha, inv_2c, decay = spec.alpha, 1.0 / (2.0 * spec.pa_c), spec.intercept_decay
-    for bs, be in zip(batch_breaks, batch_breaks_end):
-        lo_row, hi_row = rec_start[bs], rec_end[be - 1]
-        touched = np.unique(local[lo_row:hi_row][local[lo_row:hi_row] >= 0])
-        start_v = {m: weights[m][touched].copy() for m in MODELS}
-        start_a = dict(scale)
-        start_b = dict(bias)
-        for r in range(bs, be):
-            s, e = rec_start[r], rec_end[r]
+    for bs, be in zip(breaks, np.r_[breaks[1:], len(rec_start)]):
+        inside = local[rec_start[bs]:rec_end[be - 1]]
+        touched = np.unique(inside[inside >= 0])
+        start_w, start_scale, start_bias = w[touched].copy(), scale, bias
+        for s, e in zip(rec_start[bs:be], rec_end[bs:be]):
             sel = local[s:e] >= 0
             p = local[s:e][sel]
             x = values[s:e][sel]
             y = 1.0 if labels[s] == CLASSES[1] else -1.0
             t += 1
-            # sgd, modified Huber loss with L2 shrink, weights kept as scale * vector
-            v = weights["sgd"]
-            z = y * (scale["sgd"] * float(v[p] @ x) + bias["sgd"])
-            eta = 1.0 / (alpha * (999.0 + t))
-            g = 0.0 if z >= 1.0 else (2.0 * (1.0 - z) if z >= -1.0 else 4.0)
-            u = eta * y * g
-            scale["sgd"] *= 1.0 - eta * alpha
+            u, shrink = _step(model, y, y * (scale * float(w[p] @ x) + bias), float(x @ x), t, spec)
+            scale *= shrink
             if u != 0.0:
-                v[p] += (u / scale["sgd"]) * x
-                bias["sgd"] += decay * u
-            # perceptron
-            v = weights["perceptron"]
-            z = y * (float(v[p] @ x) + bias["perceptron"])
-            if z <= 0.0:
-                v[p] += y * x
-                bias["perceptron"] += decay * y
-            # passive-aggressive, squared hinge (PA-II)
-            v = weights["pa"]
-            z = y * (float(v[p] @ x) + bias["pa"])
-            loss = max(0.0, 1.0 - z)
-            if loss > 0.0:
-                u = y * loss / (float(x @ x) + inv_2c)
-                v[p] += u * x
-                bias["pa"] += decay * u
-        n_rows = int(be - bs)
-        b_seq = int(batch_of_rec[bs])
-        for m in MODELS:
-            a_end = scale[m]
-            delta = a_end * (weights[m][touched] - start_v[m])
-            keep = delta != 0.0
-            step_scale = a_end / start_a[m]
-            out.append(pd.DataFrame({
-                "model": m, "seq": b_seq, "grp": grp, "n_rows": n_rows, "scale": step_scale,
-                "idx": np.r_[BIAS_IDX, uniq[touched[keep]]].astype(np.int32),
-                "delta": np.r_[bias[m] - start_b[m], delta[keep]],
-            }))
-            if a_end < spec.renormalize_below:
-                weights[m] *= a_end
-                scale[m] = 1.0
-    if not out:
-        return pd.DataFrame({c: [] for c in ["model", "seq", "grp", "n_rows", "scale", "idx", "delta"]})
+                w[p] += (u / scale) * x
+                bias += spec.intercept_decay * u
+        delta = scale * (w[touched] - start_w)
+        keep = delta != 0.0
+        out.append(pd.DataFrame({
+            "model": model, "seq": int(batch_of_rec[bs]), "grp": grp, "n_rows": int(be - bs), "scale": scale / start_scale,
+            "idx": np.r_[BIAS_IDX, uniq[touched[keep]]].astype(np.int32),
+            "delta": np.r_[bias - start_bias, delta[keep]],
+        }))
+        if scale < spec.renormalize_below:
+            w *= scale
+            scale = 1.0
     return pd.concat(out, ignore_index=True)
 
 
@@ -163,25 +140,25 @@ def empty_weights(spark) -> DataFrame:
     return spark.createDataFrame([], "model string, idx int, weight double")
 
 
-def _plan_segments(sizes: list[tuple[int, int]], cap: int, breaks: set[int] | None = None) -> list[tuple[list[int], int]]:
-    """Cut ordered (seq, rows) into segments: runs of small batches up to ``cap``
-    rows (one group), or one large batch split into ``ceil(rows / cap)`` shards."""
-    segments, run, run_rows = [], [], 0
+def _plan_segments(sizes: list[tuple[int, int]], shard_rows: int, run_rows: int,
+                   breaks: set[int] | None = None) -> list[tuple[list[int], int]]:
+    """Cut ordered (seq, rows) into segments (batches, shards): one batch in
+    ``ceil(rows / shard_rows)`` shards, or a run of batches of one shard each
+    with at most ``run_rows`` rows.  A run ends after a batch in ``breaks``."""
+    segments, run, in_run = [], [], 0
     for seq, rows in sizes:
-        if rows > cap:
-            if run:
-                segments.append((run, 1))
-                run, run_rows = [], 0
-            segments.append(([seq], math.ceil(rows / cap)))
-            continue
-        if run and run_rows + rows > cap:
+        shards = math.ceil(rows / shard_rows)
+        if run and (shards > 1 or in_run + rows > run_rows):
             segments.append((run, 1))
-            run, run_rows = [], 0
+            run, in_run = [], 0
+        if shards > 1:
+            segments.append(([seq], shards))
+            continue
         run.append(seq)
-        run_rows += rows
+        in_run += rows
         if breaks and seq in breaks:
             segments.append((run, 1))
-            run, run_rows = [], 0
+            run, in_run = [], 0
     if run:
         segments.append((run, 1))
     return segments
@@ -209,15 +186,17 @@ def fold(feats: DataFrame, order_cols: list[str], spec: LinearSpec = LinearSpec(
         .select(RID, "seq", "label", *order_cols, F.col("f.idx").alias("idx"), F.col("f.value").alias("value"))
     parts = []
     meta_parts = []
-    segments = _plan_segments(batch_sizes(feats), spec.rows_per_group)
+    segments = _plan_segments(batch_sizes(feats), spec.shard_rows, spec.run_rows)
     for number, (seqs, n_shards) in enumerate(segments):
         pivot = (weights.where(F.col("idx") >= 0).groupBy("idx")
                  .agg(*[F.sum(F.when(F.col("model") == m, F.col("weight"))).alias(f"w_{m}") for m in MODELS]))
         bias0 = {r["model"]: r["weight"] for r in weights.where(F.col("idx") == BIAS_IDX).collect()}
         rows = entries.where(F.col("seq").between(min(seqs), max(seqs))).join(F.broadcast(pivot), "idx", "left")
         grp = F.lit(0) if n_shards == 1 else F.pmod(F.xxhash64(RID), F.lit(n_shards))
-        rows = rows.withColumn("grp", grp.cast("int"))
-        raw = rows.groupBy("grp").applyInPandas(_group_trainer(order_cols, bias0, t, spec), DELTA_SCHEMA)
+        rows = (rows.withColumn("grp", grp.cast("int")).withColumn("model", F.explode(F.array(*[F.lit(m) for m in MODELS])))
+                .withColumn("weight", F.coalesce(*[F.when(F.col("model") == m, F.col(f"w_{m}")) for m in MODELS]))
+                .drop(*[f"w_{m}" for m in MODELS]))
+        raw = rows.groupBy("model", "grp").applyInPandas(_group_trainer(order_cols, bias0, t, spec), DELTA_SCHEMA)
         raw = cut_lineage(raw)
         meta = (raw.where(F.col("idx") == BIAS_IDX).groupBy("model", "seq")
                 .agg(F.sum("n_rows").alias("n_rows"),

@@ -81,9 +81,27 @@ def test_many_batches_and_every_version(spark):
             assert abs(b[m] - eb[m]) < 1e-10
 
 
+def test_the_place_of_training_changes_nothing(spark):
+    rows = [(rid, 1 + rid // 5, 4 if rid % 3 else 0, {rid % 4: 0.6, 4 + rid % 2: 0.8}) for rid in range(40)]
+    rows += [(100 + i, 20, 4 * (i % 2), {i % 5: 1.0}) for i in range(12)]  # a batch of two shards
+    found = []
+    for run_rows in (1000, 11):
+        fold = linear.fold(feats_df(spark, rows), ["ord"], linear.LinearSpec(shard_rows=8, run_rows=run_rows))
+        found.append(_weights(linear.load(None, fold.deltas, fold.meta), 6))
+    for m in linear.MODELS:
+        assert np.allclose(found[0][0][m], found[1][0][m], rtol=1e-9, atol=1e-12), m
+        assert abs(found[0][1][m] - found[1][1][m]) < 1e-12
+
+
+def test_no_group_takes_all_batches():
+    sizes = [(seq, 4) for seq in range(1, 8)] + [(8, 25), (9, 3)]
+    assert linear._plan_segments(sizes, 10, 12) == [([1, 2, 3], 1), ([4, 5, 6], 1), ([7], 1), ([8], 3), ([9], 1)]
+    assert linear._plan_segments(sizes[:4], 10, 12, {2}) == [([1, 2], 1), ([3, 4], 1)]
+
+
 def test_large_batch_is_sharded_and_averaged(spark):
     rows = [(rid, 1, 4 if rid % 2 else 0, {rid % 3: 1.0}) for rid in range(1, 41)]
-    spec = linear.LinearSpec(rows_per_group=10)
+    spec = linear.LinearSpec(shard_rows=10)
     fold = linear.fold(feats_df(spark, rows), ["ord"], spec)
     shards = fold.meta.where("model = 'sgd'").first()
     assert shards.n_rows == 40
