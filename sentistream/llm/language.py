@@ -1,7 +1,10 @@
 """Language identification by words first and character n-grams for the rest.
 
-A known word counts with the logarithm of its frequency in each language.  An unknown one is judged by its longest
+A known word speaks for each language by the logarithm of its frequency there.  An unknown one is judged by its longest
 character n-grams that are known, from five letters down to single ones.  The language with the largest sum wins.
+
+Every labelled language is learned, however rare it is: documents, words and n-grams are chosen for each language by itself.
+Frequencies are shares of a language's own text, and what a language lacks counts alike for all of them.
 """
 
 from __future__ import annotations
@@ -13,13 +16,15 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE = 6_000  # labelled documents that the tables are counted on
-WORDS = 10_000
-GRAMS = 15_000
+SAMPLE = 6_000  # documents of each language that the tables are counted on
+WORDS = 10_000  # most frequent words of each language
+GRAMS = 15_000  # most frequent n-grams of each language
 LONGEST = 5
+LEAST = 1e-6  # share of a word or n-gram that a language lacks
 _MEMORY = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -30,23 +35,41 @@ def grams(word: str, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
+@dataclass
+class Table:
+    """What words or n-grams say for the languages that have them: entries ``start[i]`` up to ``start[i + 1]`` belong to part i."""
+
+    place: dict[str, int]
+    start: np.ndarray
+    language: np.ndarray
+    gain: np.ndarray
+
+    def total(self, at: list[int], times: list[float], languages: int) -> np.ndarray:
+        """The sum over parts ``at``, each counted ``times``, for each language."""
+        part = np.array(at, np.int64)
+        first = self.start[part]
+        size = self.start[part + 1] - first
+        entries = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return np.bincount(self.language[entries], self.gain[entries] * np.repeat(times, size), languages)
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies of words and n-grams, one array over ``languages`` each."""
+    """Tables of words and n-grams over ``languages``."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    unknown: dict[str, np.ndarray] = field(default_factory=dict)
+    words: Table
+    grams: Table
+    unknown: dict[str, list[int]] = field(default_factory=dict)
 
-    def _unknown(self, word: str) -> np.ndarray:
+    def _unknown(self, word: str) -> list[int]:
+        """The places of the longest n-grams of ``word`` that are known."""
         found = self.unknown.get(word)
         if found is None:
-            found = np.zeros(len(self.languages))
+            place = self.grams.place
             for n in range(LONGEST, 0, -1):
-                known = [self.grams[g] for g in grams(word, n) if g in self.grams]
-                if known:
-                    found = np.mean(known, axis=0)
+                found = [place[g] for g in grams(word, n) if g in place]
+                if found:
                     break
             if len(self.unknown) >= _MEMORY:
                 self.unknown.clear()
@@ -58,18 +81,71 @@ class LanguageModel:
         counts = Counter(_WORD.findall((text or "").lower()))
         if not counts or not self.languages:
             return "und", 0.0
-        rows = [self.words[w] if w in self.words else self._unknown(w) for w in counts]
-        total = np.array(list(counts.values()), float) @ np.array(rows)
+        words, word_times, parts, part_times = [], [], [], []
+        for word, n in counts.items():
+            place = self.words.place.get(word)
+            if place is not None:
+                words.append(place)
+                word_times.append(n)
+            elif found := self._unknown(word):
+                parts += found
+                part_times += [n / len(found)] * len(found)
+        total = self.words.total(words, word_times, len(self.languages)) + self.grams.total(parts, part_times, len(self.languages))
         share = np.exp(total - total.max())
         best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum())
 
 
+def _draw(column: str) -> Column:
+    """A number from 0 up to 1 that depends on the value of ``column`` only."""
+    return F.pmod(F.xxhash64(F.lit("draw"), column), F.lit(1 << 40)) / float(1 << 40)
+
+
+def _most_frequent(table: DataFrame, most: int) -> DataFrame:
+    """The rows (part, by) of ``table`` that are among the ``most`` frequent ones of any language.
+
+    Of parts that are equally frequent at the end of a language's list, as many are drawn as should still fit.
+    """
+    steps: dict[str, list[tuple[int, int]]] = {}
+    for one, times, n in (table.select(F.explode("by").alias("b")).groupBy("b.lang", "b.times").agg(F.count(F.lit(1)))
+                          .orderBy("lang", F.desc("times")).collect()):
+        steps.setdefault(one, []).append((times, n))
+    least = []
+    for one, counts in steps.items():
+        room = most
+        for times, n in counts:
+            if n >= room:
+                break
+            room -= n
+        else:
+            room = n  # all fit
+        least += [F.lit(one), F.struct(F.lit(times).alias("times"), F.lit(room / n).alias("share"))]
+    if not least:
+        return table.select("part", "by")
+    last = F.create_map(*least)
+    return table.where(F.exists("by", lambda b: (b["times"] > last[b["lang"]]["times"]) | (
+        (b["times"] == last[b["lang"]]["times"]) & (_draw("part") < last[b["lang"]]["share"])))).select("part", "by")
+
+
+def _table(rows: DataFrame, languages: list[str]) -> Table:
+    found = rows.select("part", F.col("by.lang").alias("lang"), F.col("by.times").alias("times")).toArrow()
+    lists = found.column("lang").combine_chunks()
+    language = pc.index_in(lists.flatten(), pa.array(languages, pa.string())).to_numpy().astype(np.int32)
+    times = found.column("times").combine_chunks().flatten().to_numpy().astype(float)
+    share = times / np.bincount(language, times, len(languages))[language]
+    start = np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy()))).astype(np.int64)
+    return Table({part: i for i, part in enumerate(found.column("part").to_pylist())}, start, language, np.log1p(share / LEAST))
+
+
 def train(docs: DataFrame, sample: int = SAMPLE, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
-    """Count words and n-grams per language over at most ``sample`` rows of ``docs`` that have a text and a language."""
-    ids = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(key).orderBy(F.xxhash64(key), key).limit(sample)
-    chosen = docs.join(F.broadcast(ids.distinct()), key, "left_semi").where(F.col(lang).isNotNull()).select(
-        F.col(lang).alias("lang"), F.col(text).alias("text"))
+    """Count words and n-grams over the rows of ``docs`` that have a text and a language.
+
+    Of a language with more than ``sample`` rows about so many are drawn; of any other all are counted.
+    """
+    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(lang).alias("lang"), F.col(text).alias("text"), _draw(key).alias("draw"))
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    chosen = labelled.join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("n") < sample).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, Counter] = {}
@@ -89,19 +165,12 @@ def train(docs: DataFrame, sample: int = SAMPLE, text: str = "text", lang: str =
             ["lang", "whole", "part", "times"])
 
     table = (chosen.mapInArrow(count, "lang string, whole boolean, part string, times long")
-             .groupBy("whole", "part").agg(F.sum("times").alias("times"), F.collect_list(F.struct("lang", "times")).alias("by")))
+             .groupBy("whole", "part", "lang").agg(F.sum("times").alias("times"))
+             .groupBy("whole", "part").agg(F.collect_list(F.struct("lang", "times")).alias("by")))
     table = table.cache()
-    languages = sorted(r[0] for r in chosen.select("lang").distinct().collect())
-    place = {one: i for i, one in enumerate(languages)}
-    tables = []
-    for whole, most in ((True, WORDS), (False, GRAMS)):
-        rows = table.where(F.col("whole") == whole).orderBy(F.desc("times"), "part").limit(most).select("part", "by").collect()
-        counts = np.full((len(rows), len(languages)), 0.5)
-        for i, row in enumerate(rows):
-            for one in row["by"]:
-                counts[i, place[one["lang"]]] += one["times"]
-        logs = np.log(counts / counts.sum(axis=0, keepdims=True)) if rows else counts
-        tables.append({row["part"]: log for row, log in zip(rows, logs, strict=True)})
+    languages = sorted(r[0] for r in table.select(F.explode("by.lang")).distinct().collect())
+    tables = [_table(_most_frequent(table.where(F.col("whole") == whole), most), languages)
+              for whole, most in ((True, WORDS), (False, GRAMS))]
     table.unpersist()
     return LanguageModel(languages, *tables)
 

@@ -75,6 +75,20 @@ def test_toxicity_and_language_on_held_out_texts(spark):
     assert found[600] == found[601] == "und" and found[602] == "xx"
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "WORDS", 30)
+    monkeypatch.setattr(language, "GRAMS", 60)
+    rng = random.Random(4)
+    letters = {"xx": "abcdef", "yy": "ghijkl", "zz": "mnopqr"}
+    words = {one: ["".join(rng.choices(some, k=5)) for _ in range(40)] for one, some in letters.items()}
+    rows = [(i, " ".join(rng.choices(words[one], k=30)), one) for i, one in enumerate(["xx", "yy"] * 1000 + ["zz"] * 2)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=50)
+    assert model.languages == ["xx", "yy", "zz"]
+    assert len(model.words.place) <= 3 * 40
+    for one, some in words.items():
+        assert [model.predict(" ".join(rng.choices(some, k=4)))[0] for _ in range(20)] == [one] * 20
+
+
 def test_address_rules_and_links(spark):
     link = '<a href="https://bad.example.org/x">'
     rows = [(1, "http://WWW.Example.com/en/1?q", ""), (2, "https://a.example.com/en/", ""), (3, "x://b.com/de", None),
