@@ -3,7 +3,9 @@
 The hosts of pages form a graph: an edge for every pair of hosts where one links to the other, and one between a host and
 its parent domain.  Hosts start with the share of their pages that rules allow or block.  Trust flows along links as in
 personalised PageRank, since good sites seldom link to bad ones; distrust flows against them, from blocked hosts to those
-that link there.  A host is blocked where distrust outweighs trust and is more than incidental.
+that link there.  Each of these gets the distrust of the worst host it links to, however many others link there as well.
+Hosts that are trusted more than distrusted pass no distrust on, nor do subdomains to their parent, which others may run.
+A host is blocked where distrust outweighs trust and is more than incidental.
 """
 
 from __future__ import annotations
@@ -65,20 +67,21 @@ def host_standing(pages: DataFrame) -> DataFrame:
         "html", F.lit(_LINK), 1))).alias("to")).select("host", lower_ascii(F.col("to")).alias("to"))
     parent = seeds.select("host", F.regexp_extract("host", r"^[^.]+\.(.+)$", 1).alias("to"))
     family = parent.join(seeds.select(F.col("host").alias("to")), "to", "left_semi").select("host", "to")
-    links = linked.unionByName(family).unionByName(family.select(F.col("to").alias("host"), F.col("host").alias("to")))
-    links = cut_lineage(links.where("host <> to").distinct())
-    out, into = (links.groupBy(c).agg(F.count(F.lit(1)).alias(n)) for c, n in (("host", "n_out"), ("to", "n_in")))
+    against = linked.unionByName(family).where("host <> to").distinct()
+    links = cut_lineage(against.withColumn("d", F.lit(DAMPING)).unionByName(
+        family.select(F.col("to").alias("host"), F.col("host").alias("to"), F.lit(0.0).alias("d")))
+        .groupBy("host", "to").agg(F.max("d").alias("d")))
+    out = links.groupBy("host").agg(F.count(F.lit(1)).alias("n_out"))
     # one list of flows: trust goes host -> to, distrust to -> host
     flows = cut_lineage(
-        links.join(out, "host").select("host", "to", (1 / F.col("n_out")).alias("t"), F.lit(0.0).alias("d")).unionByName(
-            links.join(into, "to").select(F.col("to").alias("host"), F.col("host").alias("to"), F.lit(0.0).alias("t"),
-                                          (1 / F.col("n_in")).alias("d"))))
+        links.join(out, "host").select("host", "to", (DAMPING / F.col("n_out")).alias("t"), F.lit(0.0).alias("d")).unionByName(
+            links.where("d > 0").select(F.col("to").alias("host"), F.col("host").alias("to"), F.lit(0.0).alias("t"), "d")))
     start = seeds.select("host", ((1 - DAMPING) * F.col("good")).alias("trust"), ((1 - DAMPING) * F.col("bad")).alias("distrust"))
     standing = start
     for turn in range(1, ROUNDS + 1):
         moved = flows.join(standing, "host").groupBy(F.col("to").alias("host")).agg(
-            (DAMPING * F.sum(F.col("trust") * F.col("t"))).alias("trust"),
-            (DAMPING * F.sum(F.col("distrust") * F.col("d"))).alias("distrust"))
+            F.sum(F.col("trust") * F.col("t")).alias("trust"),
+            F.max(F.when(F.col("distrust") > F.col("trust"), F.col("distrust") * F.col("d")).otherwise(0.0)).alias("distrust"))
         standing = start.unionByName(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
         if turn % 4 == 0:
             standing = cut_lineage(standing)

@@ -101,3 +101,14 @@ def test_address_rules_and_links(spark):
     assert found[4] == found[5] == ("", "", None, "allow")
     assert found[6] == ("c.net", "/fr/1", "net/fr/", "block") and found[7] == ("c.net", "", None, "block")
     assert found[8] == ("d.org", "/a", None, "allow")
+
+
+def test_all_hosts_around_a_blocked_one_are_blocked(spark):
+    def link(*hosts):
+        return " ".join(f'<a href="http://{h}/">' for h in hosts)
+
+    rows = [(0, "http://bad.net/fr/", ""), (1, "http://good.com/", link("known.org")), (2, "http://known.org/", link("else.org"))]
+    rows += [(3, "http://visitor.org/", link("known.org")), (4, "http://sub.bad.net/", "")]
+    rows += [(10 + i, f"http://farm{i}.org/", link("bad.net", f"farm{(i + 1) % 40}.org")) for i in range(40)]
+    found = {r.page_id: r.verdict for r in url_filter.judge(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i for i, verdict in found.items() if verdict == "block"} == {0, 4, *range(10, 50)}
