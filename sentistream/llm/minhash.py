@@ -5,23 +5,29 @@ permutations over the hashes of its word shingles.  The share of equal places
 in two signatures estimates the Jaccard likeness of the shingle sets.
 
 ``fingerprint`` adds printable signatures to a table.  ``near_duplicates`` cuts
-the signatures into bands, joins texts that agree in a band with the first text
-of that band's bucket, and verifies each such pair by its true Jaccard likeness.
+the signatures into bands, compares texts that agree in a band with one text of
+that band's bucket, and verifies each such pair by its true Jaccard likeness.
+Further rounds take other texts of the bucket, and the last one compares all that
+are still in different groups, so no similar pair of a bucket stays apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentistream.llm.shingles import Shingler
+from sentistream.llm.similar import components, verified
+from sentistream.session import cut_lineage
 
 PERMUTATIONS = 128
 BAND_ROWS = 4
+PIVOT_ROUNDS = 2
 _ROWS = 512  # shingles permuted at once, so that the products stay in the processor's cache
 
 
@@ -78,8 +84,9 @@ def fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint")
 def near_duplicates(docs: DataFrame, threshold: float = 0.75, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pairs (left_id, right_id, jaccard) of texts whose shingle sets are at least ``threshold`` alike.
 
-    In each bucket of each band every text is paired with the bucket's smallest
-    key only, so a group of copies gives one pair per copy and band at most.
+    The pairs link all similar texts that share a bucket into groups, directly or
+    through others.  Texts that are already in one group are not compared again,
+    so a group of copies doesn't give all its pairs.
     Texts without words and rows without a key pair with nothing.  Repeated rows
     count once.
     """
@@ -99,21 +106,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, key: str = "doc_id
             })
 
     bands = rows.mapInArrow(cut, "id long, band int, bucket binary")
-    first = bands.groupBy("band", "bucket").agg(F.min("id").alias("left_id"), F.count("*").alias("n")).where("n > 1")
-    pairs = (bands.join(first, ["band", "bucket"]).where("id <> left_id")
-             .select("left_id", F.col("id").alias("right_id")).distinct())
-    texts = (pairs.join(rows.select(F.col("id").alias("left_id"), F.col("text").alias("left")), "left_id")
-             .join(rows.select(F.col("id").alias("right_id"), F.col("text").alias("right")), "right_id"))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        for batch in batches:
-            both = zip(shingler.sets(batch.column("left")), shingler.sets(batch.column("right")), strict=True)
-            shared = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in both]
-            yield pa.RecordBatch.from_pydict({
-                "left_id": batch.column("left_id"), "right_id": batch.column("right_id"),
-                "jaccard": pa.array([s / (n - s) for s, n in shared], pa.float64())})
-
-    checked = texts.select("left_id", "right_id", "left", "right").mapInArrow(
-        verify, "left_id long, right_id long, jaccard double")
-    return checked.where(F.col("jaccard") >= threshold)
+    bucket = Window.partitionBy("band", "bucket")
+    shared = cut_lineage(bands.withColumn("n", F.count(F.lit(1)).over(bucket)).where("n > 1").drop("n"))
+    links: list[DataFrame] = []
+    here = shared.withColumn("component", F.col("id"))
+    for turn in range(PIVOT_ROUNDS + 1):
+        if links:
+            groups = components(reduce(DataFrame.unionAll, links))
+            here = cut_lineage(shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+                               .withColumn("several", F.min("component").over(bucket) != F.max("component").over(bucket))
+                               .where("several").drop("several"))
+            if here.isEmpty():
+                break
+        if turn < PIVOT_ROUNDS:
+            rank = F.xxhash64(F.lit(turn), "id") if turn else F.col("id")  # one order for all buckets
+            met = here.withColumn("other", F.min(F.struct(rank.alias("rank"), "id", "component")).over(bucket))
+        else:
+            met = here.join(here.select("band", "bucket", F.struct("id", "component").alias("other")), ["band", "bucket"])
+        pairs = cut_lineage(met.where(F.col("component") != F.col("other.component")).select(
+            F.least("id", "other.id").alias("left_id"), F.greatest("id", "other.id").alias("right_id")).distinct())
+        links.append(cut_lineage(verified(pairs, rows, 0).where(F.col("jaccard") >= threshold)))
+    return reduce(DataFrame.unionAll, links)

@@ -63,6 +63,22 @@ def test_minhash_pairs_are_true(spark):
     assert same[0] == same[1] and same[8] == same[9] and same[8] != same[13]
 
 
+def test_minhash_links_texts_behind_a_common_template(spark):
+    rng = random.Random(6)
+
+    def fresh(n):
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    base = fresh(100)
+    texts = [base[:at] + fresh(22) + base[at + 22 :] for at in (rng.randrange(78) for _ in range(60))] + [base, base[:97] + fresh(3)]
+    rows = [(i, " ".join(t), "h") for i, t in enumerate(texts)]
+    sets = [_shingles(t) for _, t, _ in rows]
+    linked = [(a, b) for b in range(len(sets)) for a in range(b) if len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b])]
+    found = [(r.left_id, r.right_id) for r in minhash.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()]
+    assert (60, 61) in linked and set(found) <= set(linked)
+    assert _smallest_reachable(range(len(sets)), found) == _smallest_reachable(range(len(sets)), linked)
+
+
 def test_shared_lines(spark):
     texts = [None, "", "Keep\n\n  both "] + [f"own {i}\nSHARED line\t\nshared LINE\nÉ{i % 2}" for i in range(12)] + ["é0\nshared line"] * 2
     rows = [(i, t, "h") for i, t in enumerate(texts)]
