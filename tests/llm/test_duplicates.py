@@ -70,7 +70,7 @@ def test_minhash_links_texts_behind_a_common_template(spark):
         return [f"w{rng.randrange(10**9)}" for _ in range(n)]
 
     base = fresh(100)
-    texts = [base[:at] + fresh(22) + base[at + 22 :] for at in (rng.randrange(78) for _ in range(60))] + [base, base[:97] + fresh(3)]
+    texts = [base + fresh(40) for _ in range(60)] + [base, base[:97] + fresh(3)]
     rows = [(i, " ".join(t), "h") for i, t in enumerate(texts)]
     sets = [_shingles(t) for _, t, _ in rows]
     linked = [(a, b) for b in range(len(sets)) for a in range(b) if len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b])]
