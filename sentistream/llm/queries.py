@@ -14,6 +14,7 @@ from sentistream.llm import (
     ngram_join,
     packing,
     repeated_bytes,
+    token_alignment,
     toxicity,
     url_filter,
     vector_dedup,
@@ -79,3 +80,13 @@ def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many bytes strings of 400 bytes found elsewhere cover, and a digest of the others."""
     kept = repeated_bytes.remove_repeated(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how the tokens of two tokenizers lie over each other, and how common its linked pairs are in all documents."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        byte_level = file.read()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    index = token_alignment.write_index(spark.read.parquet(f"{sf_dir}/documents.parquet"), byte_level, pieces)
+    return token_alignment.document_scores(index, token_alignment.pair_counts(index))
