@@ -90,7 +90,8 @@ def corpus_trained(spark: SparkSession, corpus_path: str, holdout: bool) -> tupl
     """Train on the corpus with posting days as batches; optionally hold rows out."""
     from sentistream.plans.holdout import split
 
-    feats = corpus_features(spark, corpus_path).withColumn("day", F.to_date("posted_at"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("posted_at") / 86400).cast("int"))  # UTC, whatever the session's zone
+    feats = corpus_features(spark, corpus_path).withColumn("day", day)
     feats = cut_lineage(feats)
     held = None
     if holdout:

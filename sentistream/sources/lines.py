@@ -57,6 +57,35 @@ def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return reader.parquet(folder)
 
 
+def read_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, seconds: int = 5) -> DataFrame:
+    """A folder of plain text files as an unbounded stream of lines, in the columns of a capture.
+
+    Bare lines carry no id and no time.  A line arrives when its file does, so its time is the file's, which a restart or a
+    repeated micro-batch finds again; the interval follows from it.  The id is a hash of the file's name and the line.  It
+    only settles the order of lines that arrive together: equal lines of a file share it, and each of them counts.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    arrived = F.col("_metadata.file_modification_time")
+    return reader.load(folder).select(F.xxhash64("_metadata.file_name", "value").alias("line_id"), interval_of(arrived, seconds).alias("batch_no"),
+                                      arrived.alias("received_at"), "value")
+
+
+def whole_intervals(lines: DataFrame, late: str = "60 seconds", seconds: int = 5, parts: int = 64) -> DataFrame:
+    """A stream of lines that may come late and out of order, as one that gives each interval's lines at once.
+
+    An interval is complete when a line has arrived that is ``late`` younger than the interval's end; lines that come even
+    later are dropped.  Until then the lines are kept in the stream's own state, which survives a restart.  An interval's
+    lines are kept in ``parts`` groups, so that a busy interval doesn't fill one task.  A stream that ends releases its last
+    intervals when a blank line with a later time follows.
+    """
+    part = F.pmod(F.xxhash64("line_id", "value"), F.lit(parts))
+    line = F.struct(*[f.name for f in LINE_SCHEMA])
+    return (lines.withWatermark("received_at", late).groupBy(F.window("received_at", f"{seconds} seconds"), part.alias("part"))
+            .agg(F.collect_list(line).alias("lines")).select(F.inline("lines")))
+
+
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """The flat labelled corpus."""
     return spread(spark.read.schema(CORPUS_SCHEMA).parquet(path), ["tweet_id"])

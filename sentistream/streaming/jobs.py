@@ -28,9 +28,9 @@ from sentistream import CLASSES
 from sentistream.operators import kmeans, linear, metrics, naive_bayes, svd
 from sentistream.operators.envelopes import rejects, valid_records
 from sentistream.operators.features import FeatureSpec, featurize, with_record_id
-from sentistream.operators.scoring import score
+from sentistream.operators.scoring import score, score_versions
 from sentistream.plans.frontend import LINE_KEEP
-from sentistream.plans.training import LINE_ORDER, batch_report, number_batches
+from sentistream.plans.training import LINE_ORDER, MODEL_NAMES, batch_report, number_batches
 from sentistream.session import cut_lineage
 from sentistream.sources.lines import interval_of, read_line_stream
 from sentistream.streaming.store import ModelStore, read_or_none, write_attempt, write_partitions
@@ -233,6 +233,44 @@ class EvaluateClassifiers:
         report.write.mode("overwrite").parquet(f"{self.out_root}/report_at_horizon")
 
 
+@dataclass
+class ScoreWhileTraining:
+    """Score every non-empty interval with the newest models made only from earlier intervals.
+
+    The models are looked up anew in each micro-batch, so versions that a training stream saves meanwhile are picked up.  An
+    interval's version depends on interval numbers, not on when it is scored; later training never changes it.  Intervals
+    before the first version are counted but not scored.  ``read_scores`` reads the counts.
+    """
+
+    store: ModelStore
+    path: str
+    feature_spec: FeatureSpec = field(default_factory=FeatureSpec)
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        feats = batch_features(lines, self.feature_spec)
+        if feats.isEmpty():
+            return
+        sizes = feats.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n"))
+        known = cut_lineage(self.store.versions_before(sizes))
+        model = F.explode(F.array(*[F.lit(m) for m in MODEL_NAMES])).alias("model")
+        counts = known.select(model, "batch_no", "version", "n")
+        first = known.agg(F.min("version")).first()[0]
+        if first is None:
+            counts = counts.withColumn("n_correct", F.lit(None).cast("bigint"))
+        else:
+            dated = feats.join(known.where("version IS NOT NULL").select("batch_no", "version"), "batch_no")
+            correct = (score_versions(dated, LINE_KEEP, self.store.history(first)).groupBy("model", "batch_no")
+                       .agg(F.count_if(F.col("prediction") == F.col("label")).alias("n_correct")))
+            counts = counts.join(correct, ["model", "batch_no"], "left")
+        write_batch_output(counts, self.path, batch_id)
+
+
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Per model and interval: the version used, the records and how many were classified as labelled."""
+    return spark.read.parquet(path).groupBy("model", "batch_no").agg(
+        F.max("version").alias("version"), F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"))
+
+
 @dataclass
 class AnalyzeClusters:
     """Assign every record to the saved centres, project each interval to 2-D,
@@ -288,12 +326,18 @@ class CaptureLines:
 def start(spark: SparkSession, source_dir: str, handler, checkpoint: str, *,
           processing_time: str | None = "5 seconds", available_now: bool = False,
           max_files_per_trigger: int | None = None, name: str | None = None) -> StreamingQuery:
-    """Start a line stream over ``source_dir`` (declared schema) into ``handler``.
+    """Start a line stream over ``source_dir`` (declared schema) into ``handler``; see ``start_lines``."""
+    return start_lines(read_line_stream(spark, source_dir, max_files_per_trigger), handler, checkpoint,
+                       processing_time=processing_time, available_now=available_now, name=name)
+
+
+def start_lines(stream: DataFrame, handler, checkpoint: str, *, processing_time: str | None = "5 seconds",
+                available_now: bool = False, name: str | None = None) -> StreamingQuery:
+    """Start any stream of lines (the columns of a capture) into ``handler``.
 
     Live capture folders use a processing-time trigger (5 s, or 15 s for the
     slower variant); a finished capture is replayed with ``available_now``.
     """
-    stream = read_line_stream(spark, source_dir, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)

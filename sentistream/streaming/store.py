@@ -30,11 +30,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from sentistream import CLASSES
 from sentistream.operators import kmeans, linear, naive_bayes
+from sentistream.operators.scoring import History
+
+ARCHIVE = -1  # number of the commit that holds the state a stream starts from
 
 
 def write_attempt(df: DataFrame, path: str, attempt: str) -> None:
@@ -97,6 +101,55 @@ class ModelStore:
         v = self._visible(kind)
         return v.drop("commit", "attempt") if v is not None else None
 
+    def start_from(self, nb: DataFrame, weights: DataFrame, records: int) -> None:
+        """Make a state that another job has trained on ``records`` records version 0, from which the stream goes on.
+
+        Naive Bayes sums add up, linear weights carry over and the SGD step counter runs on.  A store that already holds a
+        version is left as it is, so a restarted job doesn't take the state in twice.
+        """
+        if self.newest() is not None:
+            return
+        attempt, version = self.new_attempt(ARCHIVE), F.lit(0).cast("bigint").alias("version")
+        write_attempt(nb.select(version, "label", "idx", "total"), self.path("nb"), attempt)
+        write_attempt(weights.select(version, "model", "idx", F.col("weight").alias("delta")), self.path("linear"), attempt)
+        write_attempt(self.spark.createDataFrame([(0, m, records, 1.0) for m in linear.MODELS],
+                                                 "version long, model string, n_rows long, scale double"), self.path("linear_meta"), attempt)
+        count = {c: F.coalesce(F.sum(F.when((F.col("idx") == naive_bayes.COUNT_IDX) & (F.col("label") == c), F.col("total"))), F.lit(0.0))
+                 .cast("bigint") for c in CLASSES}
+        seen = F.lit(records).cast("bigint")
+        self.publish(nb.agg(count[CLASSES[0]].alias("n_neg"), count[CLASSES[1]].alias("n_pos"),
+                            F.coalesce(F.sum(F.when(F.col("idx") >= 0, F.col("total"))), F.lit(0.0)).alias("mass"))
+                     .select(version, F.lit(None).cast("bigint").alias("batch_no"), seen.alias("records"), seen.alias("rows_seen"),
+                             "n_neg", "n_pos", "mass", seen.alias("t")), ARCHIVE, attempt)
+
+    def versions_before(self, intervals: DataFrame) -> DataFrame:
+        """``intervals`` (one row per ``batch_no``) with the newest ``version`` made only from earlier intervals, or null."""
+        saved = self.versions()
+        if saved is None:
+            return intervals.withColumn("version", F.lit(None).cast("bigint"))
+        # a version holds all intervals up to its own; the state a stream started from holds none
+        upto = F.max("batch_no").over(Window.orderBy("version"))
+        ends = saved.select("version", F.coalesce(upto, F.lit(-2**63)).alias("batch_no"), F.lit(1).alias("_saved"))
+        asked = intervals.withColumn("_saved", F.lit(0))
+        earlier = Window.orderBy("batch_no", "_saved", "version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        both = asked.withColumn("version", F.lit(None).cast("bigint")).unionByName(ends, allowMissingColumns=True)
+        return (both.withColumn("version", F.last("version", ignorenulls=True).over(earlier))
+                .where("_saved = 0").drop("_saved"))
+
+    def history(self, first: int) -> History:
+        """The changes that lead to every version from ``first`` on, counted from the newest snapshot before it."""
+        parts = []
+        for name, value in (("nb", "total"), ("linear", "weight")):
+            at, state = self._snapshot(name, "versions", first)
+            changes = self._part(name, "versions", None, after=at)
+            if value == "weight":
+                changes = changes.withColumnRenamed("delta", value)
+                scales = self._part("linear_meta", "versions", None, after=at).select("model", "version", "scale")
+                if at is not None:
+                    scales = scales.unionByName(self.spark.createDataFrame([(m, at, 1.0) for m in linear.MODELS], scales.schema))
+            parts.append(changes if state is None else changes.unionByName(state.withColumn("version", F.lit(at).cast("bigint"))))
+        return History(*parts, scales)
+
     def last_before(self, commit: int, kind: str = "versions"):
         """The newest summary row of the commits before ``commit``, or None."""
         v = self._visible(kind)
