@@ -44,13 +44,16 @@ def parse_envelopes(pieces: DataFrame) -> DataFrame:
     (``map<string, variant>``); blank pieces are dropped.
     """
     trimmed = strip_text(F.col("piece"))
-    members = F.from_json(trimmed, "map<string, variant>")
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    is_env = F.coalesce(looks_like_object & members.isNotNull(), F.lit(False))
+    # The reader stops behind the first value.  What follows the piece must be this mark, so the piece is that value, no more.
+    mark = F.xxhash64(trimmed)
+    whole = F.concat(F.lit('{"piece":'), trimmed, F.lit(',"mark":'), mark.cast("string"), F.lit("}"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+    read = F.from_json(whole, "piece map<string, variant>, mark bigint", strict)
     others = [c for c in pieces.columns if c != "piece"]
-    return (pieces.where(trimmed != "")
-            .select(*others, "piece", is_env.alias("is_envelope"),
-                    F.when(is_env, members).alias("members"))
+    # A generator is never merged with the steps around it, so each piece is read once.
+    parsed = pieces.where(trimmed != "").select(*others, "piece", F.explode(F.array(F.struct(mark.alias("mark"), read.alias("read")))).alias("_p"))
+    is_env = F.coalesce((F.col("_p.read.mark") == F.col("_p.mark")) & F.col("_p.read.piece").isNotNull(), F.lit(False))
+    return (parsed.select(*others, "piece", is_env.alias("is_envelope"), F.when(is_env, F.col("_p.read.piece")).alias("members"))
             .withColumn("n_members", F.when(F.col("is_envelope"), F.size("members")).cast("int")))
 
 
@@ -62,21 +65,23 @@ def _label_expr(member: str) -> F.Column:
             .otherwise(F.lit(None).cast("bigint")))
 
 
-def flatten_records(envelopes: DataFrame) -> DataFrame:
+def flatten_records(envelopes: DataFrame, keep_source: bool = False) -> DataFrame:
     """One row per envelope member: ``rec_key``, decoded ``label`` and ``text``, and ``is_record``.
 
     ``label`` is the member's integer label (a JSON integer, or a string of
     digits with an optional minus sign), else null; ``text`` is its JSON
     string text with escapes decoded, else null.  A member that is not an
-    object has ``is_record`` false and null label and text.
+    object has ``is_record`` false and null label and text.  ``keep_source``
+    adds ``source``, the member as JSON.
     """
     others = [c for c in envelopes.columns if c not in ("piece", "is_envelope", "members", "n_members")]
     exploded = (envelopes.where("is_envelope")
                 .select(*others, F.explode("members").alias("rec_key", "member")))
     is_record = F.expr("schema_of_variant(member)").startswith("OBJECT")
     text_kind = F.expr("schema_of_variant(variant_get(member, '$.text'))")
+    source = [F.to_json("member").alias("source")] if keep_source else []
     return exploded.select(
-        *others, "rec_key",
+        *others, "rec_key", *source,
         F.coalesce(is_record, F.lit(False)).alias("is_record"),
         F.when(is_record, _label_expr("member")).alias("label"),
         F.when(is_record & (text_kind == "STRING"),
@@ -106,7 +111,7 @@ def valid_records(lines: DataFrame) -> DataFrame:
 
 
 def rejects(lines: DataFrame) -> DataFrame:
-    """Every rejected piece or member, with its source line and ``reason``.
+    """Every rejected piece or member, with its ``source`` (the piece, or the member as JSON) and ``reason``.
 
     Blank pieces and empty envelopes are not rejects.  A member with several
     faults takes the first of no_text, no_label, bad_label.
@@ -116,12 +121,12 @@ def rejects(lines: DataFrame) -> DataFrame:
     bad_pieces = (parsed.where(~F.col("is_envelope"))
                   .select(*keys, "piece_no", F.lit(None).cast("string").alias("rec_key"),
                           F.col("piece").alias("source"), F.lit(MALFORMED_LINE).alias("reason")))
-    members = flatten_records(parsed)
+    members = flatten_records(parsed, keep_source=True)
     reason = (F.when(~F.col("is_record"), F.lit(NOT_RECORD))
               .when(F.col("text").isNull(), F.lit(NO_TEXT))
               .when(F.col("label").isNull(), F.lit(NO_LABEL))
               .when(~F.col("label").isin(*CLASSES), F.lit(BAD_LABEL)))
-    bad_members = (members.select(*keys, "piece_no", "rec_key", F.col("text").alias("source"),
+    bad_members = (members.select(*keys, "piece_no", "rec_key", "source",
                                   reason.alias("reason"))
                    .where(F.col("reason").isNotNull()))
     return bad_pieces.unionByName(bad_members)

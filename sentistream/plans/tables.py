@@ -15,7 +15,7 @@ from sentistream import CLASSES
 from sentistream.functions import text as T
 from sentistream.operators import envelopes as E
 from sentistream.operators import features as FE
-from sentistream.operators import kmeans, linear, metrics, naive_bayes, svd
+from sentistream.operators import averaged, kmeans, linear, metrics, naive_bayes, svd
 from sentistream.operators.relational import with_row_index as index_rows
 from sentistream.operators.relational import zip_by_position as zip_rows
 from sentistream.operators.scoring import score
@@ -356,6 +356,13 @@ def batch_train_classifiers(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(path).select("model", "label", "idx", "value")
 
 
+def train_linear_averaged(spark: SparkSession, d: str) -> DataFrame:
+    """Weights of the linear models trained on the corpus by averaged steps, posting days as batches; idx -1 is the intercept."""
+    feats = cut_lineage(TR.number_batches(TR.corpus_days(spark, table(d, CORPUS)), "day"))
+    trained = averaged.fold(feats, scratch_path(spark, "averaged"))
+    return linear.load(None, trained.deltas, trained.meta).where(F.round("weight", 12) != 0).select("model", "idx", "weight")
+
+
 def holdout_nb_confusion(spark: SparkSession, d: str) -> DataFrame:
     """Naive Bayes trained on the corpus, confusion counts on held-out messages."""
     from sentistream.plans.holdout import nb_confusion

@@ -86,13 +86,17 @@ def final_report(wide: DataFrame, group: list[str]) -> DataFrame:
     return totals.select(*group, "n", *[m[k].alias(k) for k in ("precision", "recall", "f1", "accuracy")])
 
 
+def corpus_days(spark: SparkSession, corpus_path: str) -> DataFrame:
+    """Feature vectors of the corpus with their posting ``day`` in UTC, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("posted_at") / 86400).cast("int"))
+    return corpus_features(spark, corpus_path).withColumn("day", day)
+
+
 def corpus_trained(spark: SparkSession, corpus_path: str, holdout: bool) -> tuple[Trained, DataFrame | None]:
     """Train on the corpus with posting days as batches; optionally hold rows out."""
     from sentistream.plans.holdout import split
 
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("posted_at") / 86400).cast("int"))  # UTC, whatever the session's zone
-    feats = corpus_features(spark, corpus_path).withColumn("day", day)
-    feats = cut_lineage(feats)
+    feats = cut_lineage(corpus_days(spark, corpus_path))
     held = None
     if holdout:
         feats, held = split(feats)

@@ -78,3 +78,24 @@ def test_rejects_law(spark):
     members = E.decode_lines(df).count()
     member_rejects = rej.where("reason <> 'malformed_line'").count()
     assert E.valid_records(df).count() + member_rejects == members
+
+
+def test_only_strict_json_objects_are_envelopes(spark):
+    good = '{"a":{"label":4,"text":"x"}}'
+    cases = {good: 1, good + "\r": 1, "{}": 0, '{"a":{"label":4,"text":"x","text":"y"}}': 1, '{"a":1,"a":2}': 2,
+             f"{good} {good}": None, good.replace('"', "'"): None, good + "}": None, good + ',"mark":1}': None, good + "/**/": None,
+             '{"a":{"label":NaN,"text":"x"}}': None, '{"a":1,}': None, '{"a":01}': None, "[1]": None, "null": None}
+    rows = [(i, 1, value) for i, value in enumerate(cases)]
+    found = {r.line_id: r.n_members for r in E.parse_envelopes(E.split_lines(lines_df(spark, rows))).collect()}
+    assert [found[i] for i in range(len(cases))] == [*cases.values()]
+
+
+def test_rejects_keep_their_source(spark):
+    rows = [(1, 1, '{"a":{"label":4},"b":[1,{"c":2}],"c":{"label":2,"text":"x"}}'), (2, 1, "{oops")]
+    found = {(r.reason, r.source) for r in E.rejects(lines_df(spark, rows)).collect()}
+    assert found == {("no_text", '{"label":4}'), ("not_record", '[1,{"c":2}]'), ("bad_label", '{"label":2,"text":"x"}'), ("malformed_line", "{oops")}
+
+
+def test_each_piece_is_read_once(spark):
+    plan = E.valid_records(lines_df(spark, [(1, 1, "{}")]).repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
