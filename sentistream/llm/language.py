@@ -29,6 +29,14 @@ _MEMORY = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def _words(text: str) -> list[str]:
+    """Runs of letters, lower-cased; signs like ½ or Ⅷ, which the pattern takes too, part them."""
+    found = _WORD.findall(text.lower())
+    if "".join(found).isalpha():
+        return found
+    return "".join([c if c.isalpha() else " " for c in " ".join(found)]).split()
+
+
 def grams(word: str, n: int) -> list[str]:
     """The n-grams of a word with its ends marked."""
     marked = f"<{word}>"
@@ -78,7 +86,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        counts = Counter(_WORD.findall((text or "").lower()))
+        counts = Counter(_words(text or ""))
         if not counts or not self.languages:
             return "und", 0.0
         words, word_times, parts, part_times = [], [], [], []
@@ -151,7 +159,7 @@ def train(docs: DataFrame, sample: int = SAMPLE, text: str = "text", lang: str =
         seen: dict[str, Counter] = {}
         for batch in batches:
             for one, value in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                seen.setdefault(one, Counter()).update(_WORD.findall((value or "").lower()))
+                seen.setdefault(one, Counter()).update(_words(value or ""))
         rows = []
         for one, counts in seen.items():
             parts: Counter = Counter()

@@ -84,7 +84,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, text: str = "te
     at least ``min_docs`` rows go from every row, blank lines always stay.  A null or empty text is one blank line and
     comes back as the empty text.  Every row counts as a document of its own, repeated rows and null keys included.
     """
-    spark = docs.sparkSession
+    spark, given = docs.sparkSession, docs.columns
+    docs = docs.toDF(*[f"c{i}" for i in range(len(given))])  # so that no column clashes with those made here
+    text, key = (f"c{given.index(name)}" for name in (text, key))
     folder = scratch_path(spark, "line-hashes")
     body = F.coalesce(F.col(text), F.lit(""))
     row = [F.col(key).alias("_id"), F.xxhash64(body).alias("_hash")]
@@ -107,6 +109,6 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, text: str = "te
     stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_drop"))
     kept = F.when(F.col("_drop").isNull(), F.col(text)).otherwise(
         F.array_join(F.transform(stay, lambda i: F.col("_lines")[i]), "\n"))
-    return split.select(*[kept.alias(c) if c == text else here[c] for c in docs.columns],
+    return split.select(*[(kept if c == text else here[c]).alias(name) for c, name in zip(docs.columns, given, strict=True)],
                         F.size("_lines").cast("long").alias("n_lines"),
                         F.coalesce(F.size("_drop"), F.lit(0)).cast("long").alias("n_dropped"))

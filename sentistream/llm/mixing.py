@@ -61,6 +61,9 @@ def mix(docs: DataFrame, max_repeats: float = MAX_REPEATS, max_entropy: float |
     (sort an epoch by them for its random order).  Every row is read at least once.  Rows without a source form a source
     of their own; texts without words weigh nothing and are read once in a source that has no words at all.
     """
+    given = docs.columns
+    docs = docs.toDF(*[f"c{i}" for i in range(len(given))])  # so that no column clashes with those of the plan
+    text, source, key = (f"c{given.index(name)}" for name in (text, source, key))
     named = docs.withColumn("_source", F.coalesce(F.col(source).cast("string"), F.lit(""))).withColumn(
         "_none", F.col(source).isNull()).withColumn("_n", words(F.col(text)))
     here = ["_source", "_none"]
@@ -91,5 +94,5 @@ def mix(docs: DataFrame, max_repeats: float = MAX_REPEATS, max_entropy: float |
     in_last = F.col("_before") + F.col("_until") < (F.col("repeats") - whole - 1e-9) * F.col("total")
     readings = (whole + F.coalesce(in_last, F.lit(False)).cast("int")).cast("int")
     return (ranked.withColumn("mix_epoch", F.explode(F.sequence(F.lit(1), readings)))
-            .select(*docs.columns, F.col("weight").alias("mix_weight"), "mix_epoch",
+            .select(*[F.col(c).alias(name) for c, name in zip(docs.columns, given, strict=True)], F.col("weight").alias("mix_weight"), "mix_epoch",
                     F.xxhash64(F.lit(seed), "mix_epoch", "_source", "_block").alias("mix_block"), "mix_place"))
