@@ -12,7 +12,7 @@ whose number of links has bit k set.  A pair's documents are the OR of its plane
 
 **Bounds.**  A block ends with ``ENTRIES`` postings, so no task holds more than a block and one document, and a pair in all
 documents has only one row per block.  Each Python worker remembers words that it has aligned, up to ``MEMORY`` characters;
-forgetting them costs time but changes nothing.
+forgetting rare ones costs time but changes nothing.
 
 **Odd rows.**  A text is preceded by a space in both tokenizers.  Texts that are null, empty, or that a tokenizer does not
 give back byte by byte have no tokens.  Rows with equal or null doc_id are documents of their own.  Names of special tokens
@@ -22,6 +22,7 @@ inside a text are plain text.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import sys
 import types
@@ -30,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,20 +56,35 @@ _SCORES = pa.schema([("block", pa.int64()), ("place", pa.int32()), ("n_best", pa
 SCORES = "block long, place int, n_best long, count_sum long"
 
 _CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+# How byte-level tokenizers cut a text before they merge bytes.
+_BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LATIN = re.compile("[\n -~\xa1-\u024f]*")  # letters and signs on which all versions of Unicode agree
 _OTHER_SPACE = re.compile("[^\\S \n]|[\x1c-\x1f]")
 
 
-def align(a_ends: list[int], b_ends: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Links (place in A, place in B) and groups (places behind the group's last tokens) of two cuts of the same bytes."""
+def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[list[tuple[int, int]], list[str]]:
+    """Linked ids and groups (``a1,a2|b1``) of two cuts of the same bytes; ``a_sizes`` and ``b_sizes`` give each id's bytes."""
     links, groups, i, j = [], [], 0, 0
-    while i < len(a_ends):
-        links.append((i, j))
-        a, b = a_ends[i], b_ends[j]
-        i += a <= b
-        j += b <= a
-        if a == b:
-            groups.append((i, j))
-    return links, groups
+    a_end, b_end, left, right = a_sizes[a[0]], b_sizes[b[0]], str(a[0]), str(b[0])
+    while True:
+        links.append((a[i], b[j]))
+        if a_end < b_end:
+            i += 1
+            a_end += a_sizes[a[i]]
+            left += f",{a[i]}"
+        elif b_end < a_end:
+            j += 1
+            b_end += b_sizes[b[j]]
+            right += f",{b[j]}"
+        else:
+            groups.append(f"{left}|{right}")
+            i += 1
+            j += 1
+            if i == len(a):
+                return links, groups
+            a_end += a_sizes[a[i]]
+            b_end += b_sizes[b[j]]
+            left, right = str(a[i]), str(b[j])
 
 
 class Aligner:
@@ -81,18 +98,53 @@ class Aligner:
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True
         letters = {letter: byte for byte, letter in _byte_letters().items()}
-        self.a_bytes = {i: bytes(letters[c] for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()
-                        if all(c in letters for c in token)}
+        self.a_bytes = [b""] * self.a.get_vocab_size()
+        for token, i in self.a.get_vocab(with_added_tokens=False).items():
+            if all(c in letters for c in token):
+                self.a_bytes[i] = bytes(letters[c] for c in token)
         self.b = SentencePieceProcessor(model_proto=pieces)
         names = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
+        self.fast_a = self._merges_by_rank(json.loads(byte_level))
+        self.a_sizes, self.b_sizes = [*map(len, self.a_bytes)], [*map(len, self.b_bytes)]
         self.by_word = not any(re.search("[^▁]▁|\n", p) for p in names)
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.groups: list[str | None] = []  # None: does not give its bytes back
-        self.sizes, self.starts, self.pairs, self.held = array("q"), array("q", [0]), array("q"), 0
+        self.sizes, self.starts, self.pairs = array("q"), array("q", [0]), array("q")
+        self.uses, self.held = array("q"), 0
+
+    def _links_of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The linked pairs of the words at ``places``, one word after the other, and how many each has."""
+        starts = np.frombuffer(self.starts, np.int64)
+        first, n = starts[places], starts[places + 1] - starts[places]
+        return np.frombuffer(self.pairs, np.int64)[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())], n
+
+    def _forget(self) -> None:
+        """Keep the words that more texts held than the median word, at most half of all."""
+        uses = np.array(self.uses)
+        words = [(word, p) for (word, p), often in zip(self.known.items(), (uses > np.median(uses)).tolist(), strict=True) if often]
+        places = np.array([p for _, p in words], np.int64)
+        pairs, n = self._links_of(places)
+        sizes = np.frombuffer(self.sizes, np.int64).reshape(-1, 4)[places]
+        self.known = {word: i for i, (word, _) in enumerate(words)}
+        self.groups = [self.groups[p] for _, p in words]
+        self.sizes, self.starts, self.pairs = (array("q", x.tobytes()) for x in (sizes, np.cumsum([0, *n]), pairs))
+        self.uses, self.held = array("q", bytes(8 * len(words))), sum(len(w) + 30 for w in self.known)
+
+    def _merges_by_rank(self, file: dict) -> tiktoken.Encoding | None:
+        """The byte-level tokenizer in a faster form, if it has the usual parts and its merges are in the order of their ids."""
+        made = [file["model"]["vocab"].get("".join(m.split(" ") if isinstance(m, str) else m)) for m in file["model"]["merges"]]
+        usual = file["normalizer"] is None and file["pre_tokenizer"] == {
+            "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+        if not usual or made != [*range(256, 256 + len(made))]:
+            return None
+        ranks = {token: i for i, token in enumerate(self.a_bytes[: 256 + len(made)])}
+        return tiktoken.Encoding("merges by rank", pat_str=_BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={})
+
+    def _encode_a(self, word: str) -> list[int]:
+        if self.fast_a and _LATIN.fullmatch(word):
+            return self.fast_a.encode_ordinary(word)
+        return self.a.encode(word, add_special_tokens=False).ids
 
     def _encode_b(self, words: list[str]) -> list[list[int]]:
         """Pieces of words with their white space.  The tokenizer adds a space itself, but not to nothing; before a line feed
@@ -101,25 +153,19 @@ class Aligner:
         return [(ids or [self.b.piece_to_id("▁")]) if w[0] == " " else ids[1:] for w, ids in zip(words, found, strict=True)]
 
     def _learn(self, words: list[str]) -> None:
-        a_ids = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        for word, a, b in zip(words, a_ids, self._encode_b(words), strict=True):
-            a_parts, b_parts = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
+        for word, a, b in zip(words, map(self._encode_a, words), self._encode_b(words), strict=True):
             self.known[word] = len(self.groups)
             self.held += len(word) + 30
-            if b"".join(a_parts) == b"".join(b_parts) == word.encode():
-                a_ends, b_ends = np.cumsum([*map(len, a_parts)]).tolist(), np.cumsum([*map(len, b_parts)]).tolist()
-                links, groups = align(a_ends, b_ends)
-                shown, i, j = [], 0, 0
-                for i2, j2 in groups:
-                    shown.append(",".join(map(str, a[i:i2])) + "|" + ",".join(map(str, b[j:j2])))
-                    i, j = i2, j2
-                self.groups.append(";".join(shown))
+            if b"".join([self.a_bytes[i] for i in a]) == word.encode() == b"".join([self.b_bytes[i] for i in b]):
+                links, groups = align(a, b, self.a_sizes, self.b_sizes)
+                self.groups.append(";".join(groups))
                 self.sizes.extend((len(a), len(b), len(groups), len(links)))
-                self.pairs.extend([a[i] << 16 | b[j] for i, j in links])
+                self.pairs.extend([i << 16 | j for i, j in links])
             else:
                 self.groups.append(None)
                 self.sizes.extend((0, 0, 0, 0))
             self.starts.append(len(self.pairs))
+            self.uses.append(0)
 
     def text(self, text: str | None) -> tuple[tuple, np.ndarray, np.ndarray]:
         """A text's row (n_a, n_b, n_groups, n_links, groups_sha256) and its linked pairs with their numbers, pairs may repeat."""
@@ -127,7 +173,7 @@ class Aligner:
         if not text:
             return none
         if self.held > MEMORY:
-            self.forget()
+            self._forget()
         words = _CHUNK.findall(" " + text) if self.by_word and not _OTHER_SPACE.search(text) else [" " + text]
         places = [*map(self.known.get, words)]
         if None in places:
@@ -137,10 +183,8 @@ class Aligner:
         if None in shown:
             return none
         used, times = np.unique(np.array(places), return_counts=True)
-        starts = np.frombuffer(self.starts, np.int64)
-        first, n = starts[used], starts[used + 1] - starts[used]
-        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        pairs = np.frombuffer(self.pairs, np.int64)[at]
+        np.frombuffer(self.uses, np.int64)[used] += 1
+        pairs, n = self._links_of(used)
         sizes = times @ np.frombuffer(self.sizes, np.int64).reshape(-1, 4)[used]
         return (*sizes.tolist(), hashlib.sha256(";".join(shown).encode()).hexdigest()), pairs, np.repeat(times, n)
 

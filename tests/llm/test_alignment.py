@@ -70,6 +70,7 @@ def test_alignment_matches_whole_texts(spark, monkeypatch, entries):
     with open(BYTE_LEVEL, encoding="utf-8") as file, open(PIECES, "rb") as model:
         byte_level, pieces = file.read(), model.read()
     monkeypatch.setattr(token_alignment, "ENTRIES", entries)
+    monkeypatch.setattr(token_alignment, "MEMORY", 10 * entries)
     docs = spark.createDataFrame([(i, t, 0, "") for i, t in enumerate(texts)], "doc_id long, text string, place int, block string")
     index = token_alignment.write_index(docs.repartition(3), byte_level, pieces)
     pairs = token_alignment.pair_counts(index)
