@@ -5,8 +5,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from sentistream.llm import line_dedup, minhash, ngram_join, repeated_bytes, vector_dedup
+from sentistream.llm.suffix_array import repeated_starts, suffix_array
 
 DOCS = "doc_id long, text string, hash string"  # hash: an extra column whose name the operators use themselves
 
@@ -93,22 +95,51 @@ def test_shared_lines(spark):
     assert {r.doc_id: r.n_lines for r in found} == {i: len((t or "").split("\n")) for i, t, _ in rows}
 
 
-def test_repeated_bytes(spark):
+def _without_repeats(data):
+    """(number of removed stretches, remaining bytes) of each text, window by window."""
+    seen = Counter(b[i : i + 400] for b in data for i in range(len(b) - 399))
+    for b in data:
+        gone = np.zeros(len(b) + 1, bool)
+        for at in range(len(b) - 399):
+            if seen[b[at : at + 400]] > 1:
+                gone[at : at + 400] = True
+        yield int((gone[:-1] & ~gone[1:]).sum()), bytes(np.frombuffer(b, np.uint8)[~gone[:-1]])
+
+
+@pytest.mark.parametrize("shard", [repeated_bytes.SHARD, 2])
+def test_repeated_bytes(spark, shard):
+    """Small shards leave the common passages to be counted window by window."""
     rng = random.Random(3)
     piece = "".join(rng.choices("abcdéf gh", k=500))
-    texts = [None, "", "short", piece, "x" + piece[3:] + "yy", "z" * 900, piece[:380] + "?" + piece[:400]]
-    texts += ["".join(rng.choices("abc ", k=700)) + piece[50:480] for _ in range(3)]
-    rows = [(i, t, "h") for i, t in enumerate(texts)]
+    texts = [None, "", "short", piece, "x" + piece[3:] + "yy", "z" * 900, "ab" * 700, piece[:380] + "?" + piece[:400]]
+    texts += ["".join(rng.choices("abc ", k=700)) + piece[50:480] + "".join(rng.choices("ab", k=rng.randrange(9))) for _ in range(12)]
+    long = "".join(rng.choices("abcdefgh", k=3000))
+    for _ in range(12):
+        start = rng.randrange(2000)
+        texts.append(long[start : start + rng.randrange(380, 900)] + rng.choice("xyz") + long[start // 2 : start // 2 + rng.randrange(395, 450)])
     data = [(t or "").encode() for t in texts]
-    seen = Counter(b[i : i + 400] for b in data for i in range(len(b) - 399))
+    rows = [(i, t, "h") for i, t in enumerate(texts)]
+    found = {r.doc_id: r for r in repeated_bytes.remove_repeated(spark.createDataFrame(rows, DOCS), shard=shard).collect()}
+    for i, (spans, kept) in enumerate(_without_repeats(data)):
+        assert bytes(found[i].kept) == kept
+        assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans) == (len(data[i]), len(data[i]) - len(kept), spans)
+
+
+def test_repeated_bytes_of_a_very_long_text(spark):
+    rows = [(0, "a" * 1_000_000 + "b", "h"), (1, "c" * 400, "h")]
     found = {r.doc_id: r for r in repeated_bytes.remove_repeated(spark.createDataFrame(rows, DOCS)).collect()}
-    for i, b in enumerate(data):
-        gone = set()
-        for at in range(len(b) - 399):
-            if seen[b[at : at + 400]] > 1:
-                gone.update(range(at, at + 400))
-        assert bytes(found[i].kept) == bytes(x for k, x in enumerate(b) if k not in gone)
-        assert (found[i].n_bytes, found[i].n_removed) == (len(b), len(gone))
+    assert (bytes(found[0].kept), found[0].n_removed, found[0].n_spans) == (b"b", 1_000_000, 1)
+    assert found[1].n_removed == 0
+
+
+def test_suffix_array():
+    rng = np.random.default_rng(2)
+    for n in range(60):
+        text = rng.integers(0, 1 + n % 4, n)
+        order = sorted(range(n), key=lambda i: text[i:].tolist())
+        assert suffix_array(text).tolist() == order
+        windows = Counter(tuple(text[i : i + 3]) for i in range(n - 2))
+        assert repeated_starts(text, 3).tolist() == [i < n - 2 and windows[tuple(text[i : i + 3])] > 1 for i in range(n)]
 
 
 def test_vectors(spark):
