@@ -12,8 +12,8 @@ places.  Neighbouring windows share an anchor and form a run:
    the core's number between the few bytes around it.  A suffix array of the shard, by induced sorting, and its common
    prefixes tell which windows occur again.
 
-A passage in a third of all documents has a core with as many different surroundings.  Cores of more than ``SHARD`` of them
-are left out of the shards; their windows are counted by what surrounds the core, which Spark adds up before it shuffles.
+A passage in a third of all documents has cores in as many pieces.  Cores in more than ``SHARD`` pieces are left out of the
+shards; their windows are counted by what surrounds the core, which Spark adds up before it shuffles.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from sentistream.session import scratch_path
 LENGTH = 400
 GRAM = 32
 STEP = 32
-SHARD = 5000
+SHARD = 10_000
 _PIECE = 1 << 22  # bytes looked at together; pieces of a longer text overlap by a window
 _BASE = 0x9E3779B97F4A7C15
 
@@ -144,7 +144,14 @@ def _search(step: int):
     """Finds the windows of a shard's pieces that occur in another piece."""
     def search(shard: pa.Table) -> pa.Table:
         cores = np.stack([shard.column(c).to_numpy() for c in ("core", "core2")])
-        core = np.unique(cores, axis=1, return_inverse=True)[1].ravel()
+        order = np.lexsort(cores)
+        new = np.append(True, (np.diff(cores[:, order]) != 0).any(axis=0))
+        core = np.empty(len(order), np.int64)
+        core[order] = np.cumsum(new) - 1
+        # a core that occurs once has no partner; one without single runs is known to be repeated
+        single = shard.column("single").to_numpy()
+        wanted = (np.bincount(core) > 1) & (np.bincount(core, single) > 0)
+        shard, core, single = shard.filter(pa.array(wanted[core])), core[wanted[core]], single[wanted[core]]
         skip, around = shard.column("skip").to_numpy().astype(np.int64), shard.column("around").to_pylist()
         before = step - 1 - skip
         sizes = np.fromiter(map(len, around), np.int64, len(around))
@@ -159,7 +166,7 @@ def _search(step: int):
         windows = sizes - step + 2
         piece = np.repeat(np.arange(len(sizes)), windows)
         nth = _nth(windows)
-        hit = again[starts[piece] + nth]
+        hit = again[starts[piece] + nth] & single[piece]
         piece, at = piece[hit], (shard.column("at").to_numpy()[piece] + nth)[hit]
         joined = (piece[1:] == piece[:-1]) & (at[1:] == at[:-1] + 1)
         new, final = np.ones(len(at), bool), np.ones(len(at), bool)
@@ -180,29 +187,26 @@ def _edge_windows(docs: DataFrame, kinds: DataFrame, folder: str, length: int, s
     pieces = spark.read.schema(schema).parquet(f"{folder}/pieces")
 
     core, piece = ["core", "core2"], ["core", "core2", "skip", "around"]
-    texts = pieces.groupBy(*piece).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "at", "single")).alias("one"))
+    common = pieces.groupBy(*core).agg(F.count(F.lit(1)).alias("pieces")).where(F.col("pieces") > shard).select(*core)
+    common.write.parquet(f"{folder}/common")
+    common = spark.read.schema(common.schema).parquet(f"{folder}/common")
+    shards = pieces.count() // shard + 1
+    sharded = (pieces.join(common, core, "left_anti").withColumn("shard", F.pmod(F.xxhash64(*core), F.lit(shards)))
+               .groupBy("shard").applyInArrow(_search(step), "row long, first long, last long"))
+
+    crowded = pieces.join(common, core, "left_semi")
+    texts = crowded.groupBy(*piece).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "at", "single")).alias("one"))
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.schema(texts.schema).parquet(f"{folder}/texts")
-    whole = (pieces.where("single").join(texts.where("n > 1").select(*piece), piece, "left_semi")
+    whole = (crowded.where("single").join(texts.where("n > 1").select(*piece), piece, "left_semi")
              .select("row", F.col("at").alias("first"), F.expr(f"at + length(around) - {step - 1}").alias("last")))
-
-    cores = texts.groupBy(*core).agg(F.count(F.lit(1)).alias("texts"), F.max(F.expr("n = 1 AND one.single")).alias("open")).where("texts > 1 AND open")
-    cores.write.parquet(f"{folder}/cores")
-    cores = spark.read.schema(cores.schema).parquet(f"{folder}/cores")
-    total = cores.where(F.col("texts") <= shard).agg(F.sum("texts")).first()[0] or 0
-    shards = total // shard + 1
-    sharded = (texts.join(cores.where(F.col("texts") <= shard), core, "left_semi")
-               .select(*piece, "one.row", "one.at", F.pmod(F.xxhash64(*core), F.lit(shards)).alias("shard"))
-               .groupBy("shard").applyInArrow(_search(step), "row long, first long, last long"))
-
-    common = (texts.join(cores.where(F.col("texts") > shard), core, "left_semi")
-              .select(*core, "one.*", "n", "skip", "around", F.explode(F.expr(f"sequence(skip, length(around) - {step - 1} + skip)")).alias("nth"))
-              .withColumn("around", F.expr(f"substring(around, nth - skip + 1, {step - 1})")))
-    again = common.groupBy(*core, "nth", "around").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").drop("texts")
+    windows = (texts.select(*core, "one.*", "n", "skip", "around", F.explode(F.expr(f"sequence(skip, length(around) - {step - 1} + skip)")).alias("nth"))
+               .withColumn("around", F.expr(f"substring(around, nth - skip + 1, {step - 1})")))
+    again = windows.groupBy(*core, "nth", "around").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").drop("texts")
     place = F.expr("at + nth - skip")
-    counted = (common.where("n = 1 AND single").join(again, [*core, "nth", "around"], "left_semi")
+    counted = (windows.where("n = 1 AND single").join(again, [*core, "nth", "around"], "left_semi")
                .select("row", place.alias("first"), place.alias("last")))
-    return whole.unionByName(sharded).unionByName(counted)
+    return sharded.unionByName(whole).unionByName(counted)
 
 
 def remove_repeated(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text", shard: int = SHARD) -> DataFrame:
