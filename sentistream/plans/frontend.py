@@ -37,6 +37,12 @@ def corpus_records(spark: SparkSession, path: str) -> DataFrame:
     return with_record_id(rows.select(*CORPUS_KEEP, clean_text(F.col("text")).alias("text")))
 
 
+def archive_features(spark: SparkSession, path: str, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """Feature vectors of every corpus message with text, whatever its label."""
+    rows = read_corpus(spark, path).where(F.col("text").isNotNull())
+    return featurize(with_record_id(rows.select(*CORPUS_KEEP, clean_text(F.col("text")).alias("text"))), CORPUS_KEEP, spec)
+
+
 def corpus_features(spark: SparkSession, path: str, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Feature vectors of the corpus training rows."""
     return featurize(corpus_records(spark, path), CORPUS_KEEP, spec)

@@ -20,7 +20,7 @@ from sentistream.operators.relational import with_row_index as index_rows
 from sentistream.operators.relational import zip_by_position as zip_rows
 from sentistream.operators.scoring import score
 from sentistream.plans import training as TR
-from sentistream.plans.frontend import LINE_KEEP, RECORD_KEYS, line_features, line_records
+from sentistream.plans.frontend import LINE_KEEP, RECORD_KEYS, archive_features, line_features, line_records
 from sentistream.session import cut_lineage, scratch_path
 from sentistream.sources import corpus as C
 from sentistream.sources.lines import interval_of, read_corpus, read_lines
@@ -544,8 +544,5 @@ def cluster_contingency(spark: SparkSession, d: str) -> DataFrame:
 
 def kmeans_train_corpus(spark: SparkSession, d: str) -> DataFrame:
     """Full-batch two-means over every corpus message with text."""
-    rows = read_corpus(spark, table(d, CORPUS)).where(F.col("text").isNotNull())
-    recs = FE.with_record_id(rows.select("tweet_id", "label", "posted_at", T.clean_text(F.col("text")).alias("text")))
-    feats = FE.featurize(recs, ["tweet_id", "label", "posted_at"])
-    return kmeans.lloyd(feats)
+    return kmeans.lloyd(archive_features(spark, table(d, CORPUS)))
 

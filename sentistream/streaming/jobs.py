@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sentistream import CLASSES
-from sentistream.operators import kmeans, linear, metrics, naive_bayes, svd
+from sentistream.operators import basis, kmeans, linear, metrics, naive_bayes, svd
 from sentistream.operators.envelopes import rejects, valid_records
 from sentistream.operators.features import FeatureSpec, featurize, with_record_id
 from sentistream.operators.scoring import score, score_versions
-from sentistream.plans.frontend import LINE_KEEP
+from sentistream.plans.frontend import LINE_KEEP, RECORD_KEYS
 from sentistream.plans.training import LINE_ORDER, MODEL_NAMES, batch_report, number_batches
 from sentistream.session import cut_lineage
 from sentistream.sources.lines import interval_of, read_line_stream
@@ -313,6 +313,21 @@ class WriteFeatures:
         write_batch_output(feats.drop("_rid", "received_at"), self.path, batch_id)
 
 
+@dataclass
+class ProjectOnBasis:
+    """Place every record on a saved map, so that points of all micro-batches can be compared."""
+
+    basis_path: str
+    version: int
+    path: str
+    feature_spec: FeatureSpec = field(default_factory=FeatureSpec)
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        saved = basis.load(lines.sparkSession, self.basis_path, self.version)
+        points = basis.project(batch_features(lines, self.feature_spec), saved, [*RECORD_KEYS, "label"])
+        write_batch_output(points, self.path, batch_id)
+
+
 @dataclass
 class CaptureLines:
     """Keep the raw lines of every micro-batch, one partition per micro-batch id."""
