@@ -10,6 +10,7 @@ with a category most clearly, the length of the text and its share of letters.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -120,8 +121,9 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int
                                               *(batch.column(c) for c in categories)], ["x", *categories])
 
     rows = texts.mapInArrow(encode, "x binary, " + ", ".join(f"`{c}` int" for c in categories)).collect() if columns else []
+    rows.sort()  # so that the chain doesn't depend on how the documents are partitioned
     x = np.array([np.frombuffer(r[0], np.float32) for r in rows], np.float64).reshape(-1, len(columns) + 3)
-    fold = np.arange(len(x)) % FOLDS
+    fold = np.array([zlib.crc32(r[0]) % FOLDS for r in rows], np.int64)  # copies share a fold
     for i in range(len(categories)):
         y = np.array([r[i + 1] for r in rows], np.float64)
         apart = np.zeros(len(x))

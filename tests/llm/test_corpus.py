@@ -69,6 +69,8 @@ def test_toxicity_and_language_on_held_out_texts(spark):
     chain = toxicity.train(docs, spark.createDataFrame(labels[:400], "doc_id long, rude int, toxic int"), ["rude", "toxic"])
     judged = {r.doc_id: r.is_toxic for r in toxicity.classify(docs, chain).collect()}
     assert all(judged[i] == bool(t) for i, _, t in labels[400:]) and not judged[600]
+    again = toxicity.train(docs.repartition(5, "text"), spark.createDataFrame(labels[:400], "doc_id long, rude int, toxic int"), ["rude", "toxic"])
+    assert again.limits == chain.limits and all((a == b).all() for a, b in zip(again.weights, chain.weights, strict=True))
     model = language.train(docs.where("doc_id < 400"))
     found = {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect()}
     assert all(found[i] == lang for i, _, lang in rows[400:600])
