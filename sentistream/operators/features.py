@@ -3,14 +3,14 @@
 Stemming and hashing depend only on the word, so both run once per distinct
 lower-case token (the *vocabulary*), never per occurrence:
 
-    records --tokenize--> token occurrences --distinct--> vocabulary
-    vocabulary --Porter stem, keep terms, MurmurHash3 bucket--> (token, stem, idx)
-    occurrences JOIN vocabulary --count per (record, bucket)--> sparse vector per record
-
-The vocabulary side is broadcast when its row count is under a limit, which
-is checked before the join; otherwise the join shuffles on the token and
-adaptive execution splits hot tokens.  Both aggregations combine map-side,
-because a record's tokens all sit in one input partition.
+    records --tokenize--> one row of tokens per record, written once
+    tokens --distinct--> vocabulary --Porter stem, keep terms, MurmurHash3 bucket--> (token, stem, idx)
+    tokens LOOK UP vocabulary --regroup once--> sparse vector per record
+
+A vocabulary under a row limit is broadcast.  Of a larger one, only the tokens
+that hold at least a limit-th of all occurrences each are; there can be no
+more of them than the limit.  The others are joined by a shuffle, in which no
+token is frequent enough to fill a task.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from sentistream import N_FEATURES
 from sentistream.functions.murmur import add_bucket
 from sentistream.functions.porter import stem_words
 from sentistream.functions.text import tokenize
+from sentistream.session import store
 
 STOP_TERMS = ("english",)
 """The stop list the hashing step uses: a set holding the one word "english"."""
@@ -48,80 +49,88 @@ def with_record_id(records: DataFrame) -> DataFrame:
     return records.withColumn(RID, F.monotonically_increasing_id())
 
 
-def token_occurrences(records: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per token occurrence, with its position; a record without tokens
-    keeps one row whose ``token`` is null."""
-    return records.select(RID, *keep, F.posexplode_outer(tokenize(F.col("text"))).alias("pos", "token_raw")) \
-        .withColumn("token", F.lower("token_raw")).drop("token_raw")
+def record_tokens(records: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per record with its lower-case ``tokens`` in text order, written to the shared folder.
+
+    The vocabulary and the vectors both read the written rows, so the text is decoded and cleaned once.
+    """
+    return store(records.select(RID, *keep, F.transform(tokenize(F.col("text")), F.lower).alias("tokens")), "tokens")
 
 
-def vocabulary(occurrences: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
-    """Distinct lower-case tokens with their count, stem, term and bucket.
+def vocabulary(tokens: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """Distinct lower-case tokens with their count, stem, term and bucket, written to the shared folder.
 
     ``term`` is the stem when it has two or more word characters and is not a
     stop term; ``idx`` is its bucket, null when there is no term.
     """
-    counted = (occurrences.where(F.col("token").isNotNull())
-               .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
+    counted = tokens.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     stemmed = stem_words(counted, "token", "stem")
     term = F.when(F.col("stem").rlike(r"^\w\w+$") & ~F.col("stem").isin(*spec.stop_terms), F.col("stem"))
     with_term = stemmed.withColumn("term", term)
-    return add_bucket(with_term, "term", "idx", spec.n_features)
-
-
-def _vocab_side(vocab: DataFrame, columns: list[str], spec: FeatureSpec) -> DataFrame:
-    side = vocab.select(*columns)
-    n_rows = vocab.count()
-    return F.broadcast(side) if n_rows <= spec.broadcast_vocab_rows else side
-
-
-def bucket_counts(occurrences: DataFrame, vocab: DataFrame, keep: list[str],
-                  spec: FeatureSpec = FeatureSpec()) -> DataFrame:
-    """Per record and bucket, the number of the record's terms in it; records
-    without any term keep one row with a null ``idx``."""
-    joined = occurrences.join(_vocab_side(vocab, ["token", "idx"], spec), "token", "left")
-    return (joined.groupBy(RID, "idx")
-            .agg(*[F.first(c).alias(c) for c in keep], F.count(F.lit(1)).alias("n")))
+    return store(add_bucket(with_term, "term", "idx", spec.n_features), "vocabulary")
+
+
+def look_up(tokens: DataFrame, vocab: DataFrame, column: str, keep: list[str], spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """Per record its ``keep`` columns and ``found``: position and vocabulary ``column`` of its tokens, unordered, nulls left out."""
+    # Place 0 stands for the record itself: it alone carries the record's columns, and is there without any token.
+    own = F.when(F.col("pos") == 0, F.struct(*keep, F.lit(0).alias("_place")))
+    places = (tokens.select(RID, *keep, F.posexplode(F.concat(F.array(F.lit(None).cast("string")), "tokens")).alias("pos", "token"))
+              .select(RID, "pos", "token", own.alias("_own")))
+    size = vocab.agg(F.count(F.lit(1)).alias("tokens"), F.sum("n").alias("places")).first()
+    side, limit = vocab.select("token", F.col(column).alias("_value"), "n"), spec.broadcast_vocab_rows
+    if size["tokens"] <= limit:
+        joined = places.join(F.broadcast(side.drop("n")), "token", "left")
+    else:
+        frequent = F.col("n") * limit >= size["places"]
+        marked = places.join(F.broadcast(side.where(frequent)), "token", "left")
+        done = F.col("n").isNotNull() | F.col("token").isNull()
+        others = marked.where(~done).drop("_value", "n").join(side.where(~frequent), "token", "left")
+        joined = marked.where(done).unionByName(others)
+    found = F.collect_list(F.when(F.col("_value").isNotNull(), F.struct("pos", F.col("_value").alias("value"))))
+    per_record = joined.groupBy(RID).agg(F.first("_own", ignorenulls=True).alias("_own"), found.alias("found"))
+    return per_record.select(RID, *[F.col("_own")[c].alias(c) for c in keep], "found")
+
+
+def bucket_counts(tokens: DataFrame, vocab: DataFrame, keep: list[str], spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """Per record, ``counts``: the number of its terms in each bucket that has any, sorted by ``idx``."""
+    buckets = look_up(tokens, vocab, "idx", keep, spec).withColumn("_idx", F.array_sort(F.transform("found", lambda x: x["value"])))
+    # Equal buckets stand together; each run's length is the distance to the next run's start.
+    start = F.transform("_idx", lambda x, i: F.when((i == 0) | (F.get("_idx", i - 1) != x), i))
+    runs = buckets.withColumn("_starts", F.array_compact(start))
+    counts = F.transform("_starts", lambda s, k: F.struct(
+        F.get("_idx", s).alias("idx"), (F.coalesce(F.get("_starts", k + 1), F.size("_idx")) - s).cast("bigint").alias("n")))
+    return runs.select(RID, *keep, counts.alias("counts"))
 
 
 def normalize(counts: F.Column) -> F.Column:
     """Scale an ``array<struct<idx, n>>`` to unit Euclidean length (empty stays empty)."""
     norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda acc, x: acc + x["n"] * x["n"]))
-    return F.transform(counts, lambda x: F.struct(x["idx"].cast("int").alias("idx"),
-                                                  (x["n"] / norm).cast("double").alias("value")))
-
-
-def vectors(counts: DataFrame, keep: list[str]) -> DataFrame:
-    """Bucket counts to one row per record with its normalized ``features``, sorted by idx."""
-    entries = F.collect_list(F.when(F.col("idx").isNotNull(),
-                                    F.struct(F.col("idx"), F.col("n").cast("double").alias("n"))))
-    per_record = counts.groupBy(RID).agg(*[F.first(c).alias(c) for c in keep],
-                                         F.array_sort(entries).alias("_counts"))
-    return per_record.select(RID, *keep, normalize(F.col("_counts")).alias("features"))
+    # The norm enters the lambda as the only element of an array, so it is computed once a record.
+    return F.flatten(F.transform(F.array(norm), lambda length: F.transform(
+        counts, lambda x: F.struct(x["idx"].cast("int").alias("idx"), (x["n"] / length).cast("double").alias("value")))))
 
 
-def featurize(records: DataFrame, keep: list[str], spec: FeatureSpec = FeatureSpec(),
-              vocab: DataFrame | None = None) -> DataFrame:
+def featurize(records: DataFrame, keep: list[str], spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Cleaned records (column ``text``) to ``keep`` columns plus ``features``.
 
     Every input row gives one output row, including rows whose text has no
     terms (empty ``features``).  ``records`` must already carry ``_rid``
     (see ``with_record_id``); the output keeps it.
     """
-    occ = token_occurrences(records, keep)
-    if vocab is None:
-        vocab = vocabulary(occ, spec).persist()
-    return vectors(bucket_counts(occ, vocab, keep, spec), keep)
+    tokens = record_tokens(records, keep)
+    return vectors(tokens, vocabulary(tokens, spec), keep, spec)
+
+
+def vectors(tokens: DataFrame, vocab: DataFrame, keep: list[str], spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """The normalized ``features`` of tokenized records, sorted by ``idx``."""
+    return bucket_counts(tokens, vocab, keep, spec).select(RID, *keep, normalize(F.col("counts")).alias("features"))
 
 
 def stems_by_record(records: DataFrame, keep: list[str], spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Each record's tokens, lower-cased and stemmed, joined by spaces in token order."""
-    occ = token_occurrences(records, keep)
-    vocab = vocabulary(occ, spec).persist()
-    joined = occ.join(_vocab_side(vocab, ["token", "stem"], spec), "token", "left")
-    parts = F.array_sort(F.collect_list(F.when(F.col("stem").isNotNull(), F.struct("pos", "stem"))))
-    per_record = joined.groupBy(RID).agg(*[F.first(c).alias(c) for c in keep], parts.alias("_parts"))
-    return per_record.select(RID, *keep, F.array_join(F.transform("_parts", lambda x: x["stem"]), " ").alias("stem"))
+    tokens = record_tokens(records, keep)
+    stems = look_up(tokens, vocabulary(tokens, spec), "stem", keep, spec)
+    return stems.select(RID, *keep, F.array_join(F.transform(F.array_sort("found"), lambda x: x["value"]), " ").alias("stem"))
 
 
 def extract_terms(stem_text: F.Column) -> F.Column:

@@ -116,8 +116,8 @@ def stem_corpus(spark: SparkSession, d: str) -> DataFrame:
 
 def stem_vocabulary(spark: SparkSession, d: str) -> DataFrame:
     """Each distinct lower-case token with its stem and number of occurrences."""
-    occ = FE.token_occurrences(line_records(spark, table(d, TRAIN)), [])
-    return FE.vocabulary(occ).select("token", "stem", "n")
+    tokens = FE.record_tokens(line_records(spark, table(d, TRAIN)), [])
+    return FE.vocabulary(tokens).select("token", "stem", "n")
 
 
 def extract_terms(spark: SparkSession, d: str) -> DataFrame:
@@ -134,10 +134,9 @@ def remove_stop_terms(spark: SparkSession, d: str) -> DataFrame:
 
 def hash_term_counts(spark: SparkSession, d: str) -> DataFrame:
     """Per record and hash bucket, the number of the record's terms in it."""
-    occ = FE.token_occurrences(line_records(spark, table(d, TRAIN)), RECORD_KEYS)
-    vocab = FE.vocabulary(occ).persist()
-    counts = FE.bucket_counts(occ, vocab, RECORD_KEYS)
-    return _keys(counts.where(F.col("idx").isNotNull()).select(*RECORD_KEYS, "idx", "n"))
+    tokens = FE.record_tokens(line_records(spark, table(d, TRAIN)), RECORD_KEYS)
+    counts = FE.bucket_counts(tokens, FE.vocabulary(tokens), RECORD_KEYS)
+    return _keys(counts.select(*RECORD_KEYS, F.inline("counts")))
 
 
 def l2_normalize(spark: SparkSession, d: str) -> DataFrame:
@@ -229,7 +228,7 @@ def daily_sentiment(spark: SparkSession, d: str) -> DataFrame:
     """
     model = cut_lineage(naive_bayes.train(line_features(spark, table(d, TRAIN))))
     messages = read_corpus(spark, table(d, CORPUS)).where("text IS NOT NULL").select("tweet_id", "posted_at", "text").distinct()
-    cleaned = FE.with_record_id(cut_lineage(messages.select("tweet_id", "posted_at", T.clean_text(F.col("text")).alias("text"))))
+    cleaned = FE.with_record_id(cut_lineage(messages).select("tweet_id", "posted_at", T.clean_text(F.col("text")).alias("text")))
     keep = ["tweet_id", "posted_at"]
     path = scratch_path(spark, "daily_sentiment")
     score(FE.featurize(cleaned, keep), keep, nb=naive_bayes.scorer(model)).select(*keep, "prediction").write.parquet(path)
@@ -340,11 +339,9 @@ def upsert_model_state(spark: SparkSession, d: str, n_rounds: int = 4) -> DataFr
 def top_stems_by_class(spark: SparkSession, d: str, k: int = 20, min_count: int = 5) -> DataFrame:
     """The stems that most separate the two sentiments under naive Bayes trained on
     the training stream: per class, the top ``k`` by log-probability ratio."""
-    recs = line_records(spark, table(d, TRAIN))
-    occ = FE.token_occurrences(recs, LINE_KEEP)
-    vocab = FE.vocabulary(occ).persist()
-    feats = cut_lineage(FE.featurize(recs, LINE_KEEP, vocab=vocab))
-    model = cut_lineage(naive_bayes.train(feats))
+    tokens = FE.record_tokens(line_records(spark, table(d, TRAIN)), LINE_KEEP)
+    vocab = FE.vocabulary(tokens)
+    model = cut_lineage(naive_bayes.train(cut_lineage(FE.vectors(tokens, vocab, LINE_KEEP))))
     return naive_bayes.indicative_terms(model, vocab.select("stem", "idx", "n"), k, min_count)
 
 

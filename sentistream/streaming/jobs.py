@@ -47,8 +47,7 @@ def _with_interval(lines: DataFrame, interval_s: int) -> DataFrame:
 
 def batch_features(lines: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Valid records of one micro-batch, featurized, with lineage cut."""
-    stable = cut_lineage(lines)
-    return cut_lineage(featurize(with_record_id(valid_records(stable)), LINE_KEEP, spec))
+    return cut_lineage(featurize(with_record_id(valid_records(lines)), LINE_KEEP, spec))
 
 
 def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:

@@ -36,6 +36,32 @@ def test_featurize_independent_of_partitioning(spark):
         assert not vec or abs(sum(v.value ** 2 for v in vec) - 1) < 1e-12
 
 
+def test_large_vocabularies_give_the_same_vectors(spark):
+    texts = ["the cat sat on the mat the end", "", "!", "running dogs bark at the mailman", "the " * 40, "cat dog cat cow cat dog"]
+    records, small = _records(spark, texts), FE.FeatureSpec(broadcast_vocab_rows=3)
+    whole, split = FE.featurize(records, ["k"]), FE.featurize(records, ["k"], small)
+    joins = [df._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") for df in (whole, split)]
+    assert joins == [1, 3]  # frequent words by broadcast, the others by a shuffle
+    found = {r.k: r.features for r in split.collect()}
+    assert found == {r.k: r.features for r in whole.collect()} and len(found) == len(texts)
+    stems = {r.k: r.stem for r in FE.stems_by_record(records, ["k"], small).collect()}
+    assert stems[0] == "the cat sat on the mat the end" and stems[1] == "" and stems[3] == "run dog bark at the mailman"
+
+
+def test_terms_keep_order_and_repeats(spark):
+    stems = spark.createDataFrame([("Good a good english x1 ok",), ("",), (None,)], "stem string")
+    terms = FE.extract_terms(F.col("stem"))
+    rows = stems.select(terms.alias("terms"), FE.remove_stop_terms(terms).alias("kept")).collect()
+    assert rows[0].terms == ["good", "good", "english", "x1", "ok"] and rows[0].kept == ["good", "good", "x1", "ok"]
+    assert rows[1].terms == rows[1].kept == [] and rows[2].terms is None
+
+
+def test_bucket_counts_count_every_repeat(spark):
+    tokens = FE.record_tokens(_records(spark, ["good bad good good", "word " * 3000, ""]), ["k"])
+    counts = {r.k: [c.n for c in r.counts] for r in FE.bucket_counts(tokens, FE.vocabulary(tokens), ["k"]).collect()}
+    assert sorted(counts[0]) == [1, 3] and counts[1] == [3000] and counts[2] == []
+
+
 ROWS = [(1, 1, 4, {0: 1.0}), (2, 1, 0, {1: 1.0}), (3, 1, 4, {0: 0.6, 2: 0.8}), (4, 1, 0, {0: 0.6, 1: 0.8})]
 
 

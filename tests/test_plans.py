@@ -19,6 +19,7 @@ def test_front_end_has_no_python(spark):
     plan = _plan(feats)
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     assert "BroadcastHashJoin" in plan
+    assert "from_json" not in plan and plan.count("Exchange hashpartitioning") == 1  # lines are decoded before, records regrouped once
 
 
 def test_scoring_broadcasts_the_model(spark):
