@@ -99,7 +99,12 @@ def bucket_counts(tokens: DataFrame, vocab: DataFrame, keep: list[str], spec: Fe
     runs = buckets.withColumn("_starts", F.array_compact(start))
     counts = F.transform("_starts", lambda s, k: F.struct(
         F.get("_idx", s).alias("idx"), (F.coalesce(F.get("_starts", k + 1), F.size("_idx")) - s).cast("bigint").alias("n")))
-    return runs.select(RID, *keep, counts.alias("counts"))
+    return runs.select(RID, *keep, _once(counts).alias("counts"))
+
+
+def _once(value: F.Column) -> F.Column:
+    """``value`` behind a generator, which the optimizer doesn't merge with later steps; a filter there would compute it again."""
+    return F.explode(F.array(value))
 
 
 def normalize(counts: F.Column) -> F.Column:
@@ -123,7 +128,7 @@ def featurize(records: DataFrame, keep: list[str], spec: FeatureSpec = FeatureSp
 
 def vectors(tokens: DataFrame, vocab: DataFrame, keep: list[str], spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """The normalized ``features`` of tokenized records, sorted by ``idx``."""
-    return bucket_counts(tokens, vocab, keep, spec).select(RID, *keep, normalize(F.col("counts")).alias("features"))
+    return bucket_counts(tokens, vocab, keep, spec).select(RID, *keep, _once(normalize(F.col("counts"))).alias("features"))
 
 
 def stems_by_record(records: DataFrame, keep: list[str], spec: FeatureSpec = FeatureSpec()) -> DataFrame:

@@ -26,7 +26,8 @@ COUNT_IDX = -1
 
 def class_rows(spark: SparkSession) -> DataFrame:
     """One zero count row per class, so that a class without records still has its row."""
-    return spark.createDataFrame([(c, COUNT_IDX, 0.0) for c in CLASSES], "label bigint, idx int, total double")
+    rows = [F.struct(F.lit(c).cast("bigint").alias("label"), F.lit(COUNT_IDX).alias("idx"), F.lit(0.0).alias("total")) for c in CLASSES]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
 
 
 def nb_sums(features: DataFrame, group: list[str] | None = None) -> DataFrame:
@@ -35,13 +36,9 @@ def nb_sums(features: DataFrame, group: list[str] | None = None) -> DataFrame:
     With ``group`` (e.g. ``["seq"]``) the sums are kept apart per group value.
     """
     group = group or []
-    entries = (features.select(*group, "label", F.explode("features").alias("f"))
-               .groupBy(*group, "label", F.col("f.idx").alias("idx"))
-               .agg(F.sum("f.value").alias("total")))
-    counts = (features.groupBy(*group, "label")
-              .agg(F.count(F.lit(1)).cast("double").alias("total"))
-              .withColumn("idx", F.lit(COUNT_IDX)))
-    return entries.unionByName(counts.select(*group, "label", "idx", "total"))
+    itself = F.array(F.struct(F.lit(COUNT_IDX).alias("idx"), F.lit(1.0).alias("value")))
+    entries = features.select(*group, "label", F.explode(F.concat(itself, "features")).alias("f"))
+    return entries.groupBy(*group, "label", F.col("f.idx").alias("idx")).agg(F.sum("f.value").alias("total"))
 
 
 def merge(*states: DataFrame) -> DataFrame:

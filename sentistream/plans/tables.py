@@ -24,8 +24,8 @@ from sentistream.plans.frontend import LINE_KEEP, RECORD_KEYS, archive_features,
 from sentistream.session import cut_lineage, scratch_path
 from sentistream.sources import corpus as C
 from sentistream.sources.lines import interval_of, read_corpus, read_lines
-from sentistream.streaming.jobs import TrainClassifiers
-from sentistream.streaming.store import ModelStore, write_partitions
+from sentistream.streaming.jobs import TrainClassifiers, TrainClusters, update_naive_bayes
+from sentistream.streaming.store import ModelStore, read_or_none, write_partitions
 
 TRAIN, TEST, CORPUS = "train_lines", "test_lines", "tweet_corpus"
 HORIZON = 80
@@ -208,9 +208,10 @@ def micro_batches(spark: SparkSession, d: str) -> DataFrame:
 # --- classifiers ------------------------------------------------------------
 
 def nb_update(spark: SparkSession, d: str) -> DataFrame:
-    """Naive Bayes sums and class counts over every valid training record."""
-    feats = line_features(spark, table(d, TRAIN))
-    return naive_bayes.train(feats).select("label", "idx", "total")
+    """Naive Bayes sums and class counts over every valid training record, saved interval by interval and read back."""
+    store = ModelStore(spark, scratch_path(spark, "naive_bayes"))
+    update_naive_bayes(store, line_features(spark, table(d, TRAIN)))
+    return store.load_nb().select("label", "idx", "total")
 
 
 def nb_predict(spark: SparkSession, d: str) -> DataFrame:
@@ -271,7 +272,8 @@ def train_all_models(spark: SparkSession, d: str) -> DataFrame:
     nb_n = store.load_nb().where((F.col("idx") >= 0) & (F.col("total") != 0)).count()
     lin = {r["model"]: r["n"] for r in store.load_linear().groupBy("model").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = [("nb", nb_n)] + [(m, lin.get(m, 0)) for m in linear.MODELS]
-    return spark.createDataFrame([(m, int(newest["version"]), int(newest["rows_seen"]), int(n)) for m, n in rows],
+    batches, records = (newest["version"], newest["rows_seen"]) if newest else (0, 0)
+    return spark.createDataFrame([(m, int(batches), int(records), int(n)) for m, n in rows],
                                  "model string, batches bigint, records bigint, n_weights bigint")
 
 
@@ -304,8 +306,7 @@ def nb_class_stats(model: DataFrame) -> DataFrame:
 def score_pinned_version(spark: SparkSession, d: str) -> DataFrame:
     """Confusion counts on the test stream of the naive Bayes version saved after 80 batches."""
     store = _saved_store(spark, d)
-    newest = store.newest()["version"]
-    model = cut_lineage(store.load_nb(upto=min(PINNED_VERSION, newest)))
+    model = cut_lineage(store.load_nb(upto=PINNED_VERSION))
     preds = score(line_features(spark, table(d, TEST)), LINE_KEEP, nb=naive_bayes.scorer(model))
     return metrics.confusion_long(metrics.confusion_wide(preds, []), [])
 
@@ -346,11 +347,11 @@ def top_stems_by_class(spark: SparkSession, d: str, k: int = 20, min_count: int
 
 
 def batch_train_classifiers(spark: SparkSession, d: str) -> DataFrame:
-    """The four models trained on the corpus with posting days as batches."""
+    """The four models trained on the corpus with posting days as batches, saved as a version that streams can start from."""
     trained, _ = TR.corpus_trained(spark, table(d, CORPUS), holdout=False)
-    path = scratch_path(spark, "corpus_models")
-    TR.corpus_model_rows(trained).write.partitionBy("model").parquet(path)
-    return spark.read.parquet(path).select("model", "label", "idx", "value")
+    store = ModelStore(spark, scratch_path(spark, "corpus_models"))
+    store.start_from(trained.nb, trained.weights(), trained.records)
+    return TR.model_rows(store.load_nb(), store.load_linear())
 
 
 def train_linear_averaged(spark: SparkSession, d: str) -> DataFrame:
@@ -437,7 +438,9 @@ def report_at_batch(spark: SparkSession, d: str, horizon: int = HORIZON) -> Data
     at = ranked.where(F.col("rank") == horizon).select("batch_no")
     upto = wide.join(F.broadcast(at.withColumnRenamed("batch_no", "at")), F.col("batch_no") <= F.col("at"))
     report = TR.final_report(upto.drop("batch_no").withColumnRenamed("at", "batch_no"), ["model", "batch_no"])
-    return report.select("model", "batch_no", "n", "precision", "recall", "f1", "accuracy")
+    path = scratch_path(spark, "report_at_batch")
+    report.select("model", "batch_no", "n", "precision", "recall", "f1", "accuracy").write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_report(spark: SparkSession, d: str) -> DataFrame:
@@ -461,32 +464,34 @@ def kmeans_init(spark: SparkSession, d: str) -> DataFrame:
     return kmeans.seed_plus_plus(feats.where(F.col("seq") == 1))
 
 
-def _kmeans_fold(spark, d, stop: bool) -> tuple[kmeans.KMeansFold, DataFrame]:
-    feats = _train_seq(spark, d)
-    seeds = kmeans.seed_plus_plus(feats.where(F.col("seq") == 1))
-    spec = kmeans.KMeansSpec() if stop else kmeans.KMeansSpec(tolerances=(-1.0, -1.0))
-    return kmeans.fold(feats, TR.LINE_ORDER, seeds, spec), seeds
+def _saved_clusters(spark: SparkSession, d: str, spec: kmeans.KMeansSpec) -> ModelStore:
+    """Train two-means over the training table, one saved version per non-empty batch."""
+    store = ModelStore(spark, scratch_path(spark, "clusters"))
+    TrainClusters(store, spec)(_train(spark, d), 0)
+    return store
 
 
 def kmeans_update(spark: SparkSession, d: str) -> DataFrame:
-    """Centres and sizes after mini-batch two-means over every training batch."""
-    fold, seeds = _kmeans_fold(spark, d, stop=False)
-    base = seeds.unionByName(spark.createDataFrame([(k, kmeans.SIZE_IDX, 0.0) for k in range(kmeans.K)],
-                                                   "cluster int, idx int, value double"))
-    return kmeans.load(base, fold.deltas, fold.meta).select("cluster", "idx", "value")
+    """Centres and sizes after mini-batch two-means over every training batch, read back from the newest saved version."""
+    never_settled = kmeans.KMeansSpec(tolerances=(-1.0, -1.0))
+    return _saved_clusters(spark, d, never_settled).load_kmeans().select("cluster", "idx", "value")
 
 
 def centroid_drift(spark: SparkSession, d: str) -> DataFrame:
     """Distance each centre moved between snapshots every 1520 non-empty batches."""
-    fold, _ = _kmeans_fold(spark, d, stop=False)
+    feats = _train_seq(spark, d)
+    seeds = kmeans.seed_plus_plus(feats.where(F.col("seq") == 1))
+    fold = kmeans.fold(feats, TR.LINE_ORDER, seeds, kmeans.KMeansSpec(tolerances=(-1.0, -1.0)))
     return fold.drift.select("seq", "cluster", "drift")
 
 
 def kmeans_converged(spark: SparkSession, d: str) -> DataFrame:
-    """Whether clustering stopped on settled centres, and when."""
-    fold, _ = _kmeans_fold(spark, d, stop=True)
-    return spark.createDataFrame([(fold.converged, fold.stop_seq, fold.batches_trained)],
-                                 "converged boolean, stop_seq bigint, batches_trained bigint")
+    """Whether clustering stopped on settled centres, and when, as recorded with the saved model."""
+    store = _saved_clusters(spark, d, kmeans.KMeansSpec())
+    stop = read_or_none(spark, store.path("kmeans_stop"))
+    trained = store.versions("kmeans_versions").agg(F.max("version").alias("batches_trained"))
+    stopped = F.lit(stop.first()["stop_seq"] if stop is not None else None).cast("bigint")
+    return trained.select(stopped.isNotNull().alias("converged"), stopped.alias("stop_seq"), "batches_trained")
 
 
 def label_centres(train_feats: DataFrame) -> DataFrame:

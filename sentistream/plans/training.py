@@ -103,12 +103,10 @@ def corpus_trained(spark: SparkSession, corpus_path: str, holdout: bool) -> tupl
     return train_table(feats, CORPUS_ORDER, batch_col="day"), held
 
 
-def corpus_model_rows(trained: Trained) -> DataFrame:
-    """All four corpus models as ``model, label, idx, value`` rows."""
-    nb = trained.nb.select(F.lit("nb").alias("model"), "label", "idx", F.col("total").alias("value"))
-    lin = trained.weights().select("model", F.lit(None).cast("bigint").alias("label"), "idx",
-                                   F.col("weight").alias("value"))
-    return nb.unionByName(lin)
+def model_rows(nb: DataFrame, weights: DataFrame) -> DataFrame:
+    """Naive Bayes and linear models together as ``model, label, idx, value`` rows."""
+    sums = nb.select(F.lit("nb").alias("model"), "label", "idx", F.col("total").alias("value"))
+    return sums.unionByName(weights.select("model", F.lit(None).cast("bigint").alias("label"), "idx", F.col("weight").alias("value")))
 
 
 def holdout_scores(spark: SparkSession, corpus_path: str) -> DataFrame:

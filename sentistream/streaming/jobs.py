@@ -78,6 +78,46 @@ def quarantine(lines: DataFrame, path: str, batch_id: int) -> None:
     write_batch_output(rejects(lines), path, batch_id)
 
 
+def version_summaries(feats: DataFrame, nb_delta: DataFrame, prev) -> DataFrame:
+    """One summary row per version: its own interval, and running totals that go on from the version ``prev``."""
+    per_batch = (feats.groupBy("seq", "batch_no")
+                 .agg(F.count(F.lit(1)).alias("records"),
+                      F.count_if(F.col("label") == LO).alias("neg"),
+                      F.count_if(F.col("label") == HI).alias("pos"))
+                 .join(nb_delta.where(F.col("idx") >= 0).groupBy("seq").agg(F.sum("total").alias("dmass")),
+                       "seq", "left"))
+    w = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_batch.select(
+        F.col("seq").alias("version"), "batch_no", "records",
+        (F.lit(prev["rows_seen"] if prev else 0) + F.sum("records").over(w)).alias("rows_seen"),
+        (F.lit(prev["n_neg"] if prev else 0) + F.sum("neg").over(w)).alias("n_neg"),
+        (F.lit(prev["n_pos"] if prev else 0) + F.sum("pos").over(w)).alias("n_pos"),
+        (F.lit(prev["mass"] if prev else 0.0) + F.sum(F.coalesce("dmass", F.lit(0.0))).over(w)).alias("mass"),
+        (F.lit(prev["t"] if prev else 0) + F.sum("records").over(w)).alias("t"))
+
+
+def update_naive_bayes(store: ModelStore, feats: DataFrame) -> None:
+    """Add every interval after the last saved one to the saved naive Bayes state, as one version each.
+
+    ``feats`` may hold a whole capture: intervals that the store has are skipped.  So a job that was stopped goes on where it
+    was when it is started again, and one that had ended changes nothing.
+    """
+    prev = store.newest()
+    if prev:
+        feats = feats.where(F.col("batch_no") > prev["batch_no"])
+    first = prev["version"] + 1 if prev else 1
+    feats = cut_lineage(number_batches(feats, "batch_no", first_seq=first))
+    last = feats.agg(F.max("seq")).first()[0]
+    if last is None:
+        return
+    delta = cut_lineage(naive_bayes.nb_sums(feats, ["seq"]))
+    attempt = store.new_attempt(first)  # a run is named by its first version
+    write_attempt(delta.withColumnRenamed("seq", "version"), store.path("nb"), attempt)
+    store.publish(version_summaries(feats, delta, prev), first, attempt)
+    if store.snapshot_due(first, last):
+        store.snapshot_classifiers(last)
+
+
 @dataclass
 class TrainClassifiers:
     """Update naive Bayes and the three linear models from every non-empty interval."""
@@ -103,21 +143,7 @@ class TrainClassifiers:
         attempt = self.store.new_attempt(batch_id)
         for name, part in (("nb", nb_delta), ("linear", fold.deltas), ("linear_meta", fold.meta)):
             write_attempt(part.withColumnRenamed("seq", "version"), self.store.path(name), attempt)
-        per_batch = (feats.groupBy("seq", "batch_no")
-                     .agg(F.count(F.lit(1)).alias("records"),
-                          F.count_if(F.col("label") == LO).alias("neg"),
-                          F.count_if(F.col("label") == HI).alias("pos"))
-                     .join(nb_delta.where(F.col("idx") >= 0).groupBy("seq").agg(F.sum("total").alias("dmass")),
-                           "seq", "left"))
-        w = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        summary = per_batch.select(
-            F.col("seq").alias("version"), "batch_no", "records",
-            (F.lit(prev["rows_seen"] if prev else 0) + F.sum("records").over(w)).alias("rows_seen"),
-            (F.lit(prev["n_neg"] if prev else 0) + F.sum("neg").over(w)).alias("n_neg"),
-            (F.lit(prev["n_pos"] if prev else 0) + F.sum("pos").over(w)).alias("n_pos"),
-            (F.lit(prev["mass"] if prev else 0.0) + F.sum(F.coalesce("dmass", F.lit(0.0))).over(w)).alias("mass"),
-            (F.lit(prev["t"] if prev else 0) + F.sum("records").over(w)).alias("t"))
-        self.store.publish(summary, batch_id, attempt)
+        self.store.publish(version_summaries(feats, nb_delta, prev), batch_id, attempt)
         last = seq0 + feats.select("seq").distinct().count()
         if self.store.snapshot_due(seq0 + 1, last):
             self.store.snapshot_classifiers(last)

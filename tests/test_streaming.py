@@ -168,3 +168,18 @@ def test_clusters_with_split_and_repeated_micro_batches(spark):
     assert sizes == valid_records(lines).count()
     running = read_newest(spark, f"{out}/running_contingency", ["batch_no"]).orderBy(F.desc("batch_no")).first()
     assert running.n_0_0 + running.n_0_1 + running.n_4_0 + running.n_4_1 == valid_records(lines).count()
+
+
+def test_table_training_goes_on_where_it_stopped(spark):
+    lines = _lines(spark, n=30, seed=6)
+    feats = featurize(with_record_id(valid_records(lines)), LINE_KEEP)
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), snapshot_every=4)
+    jobs.update_naive_bayes(store, feats.where("batch_no <= 6"))
+    part = store.newest()
+    jobs.update_naive_bayes(store, feats)
+    jobs.update_naive_bayes(store, feats)  # nothing is left to add
+    versions = store.versions().orderBy("version").collect()
+    batches = sorted(r.batch_no for r in feats.select("batch_no").distinct().collect())
+    assert [(v.version, v.batch_no) for v in versions] == list(enumerate(batches, 1)) and part.batch_no == 6
+    assert versions[-1].rows_seen == feats.count() == versions[-1].n_neg + versions[-1].n_pos
+    assert _nb_store(store) == _nb_table(spark, lines)
