@@ -25,3 +25,8 @@ def feats_df(spark, rows, n_seq_col=True):
     data = [(rid, seq, lab, [(int(i), float(v)) for i, v in sorted(vec.items())]) for rid, seq, lab, vec in rows]
     df = spark.createDataFrame(data, "_rid bigint, seq bigint, label bigint, features array<struct<idx:int,value:double>>")
     return df.withColumn("batch_no", F.col("seq")).withColumn("ord", F.col("_rid"))
+
+
+def plan_lines(df):
+    """Number of lines in the optimized plan of ``df``."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("\n")

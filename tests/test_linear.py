@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentistream.operators import linear
-from tests.helpers import feats_df
+from tests.helpers import feats_df, plan_lines
 
 ROWS = [(1, 1, 4, {0: 1.0}), (2, 1, 0, {1: 1.0}), (3, 1, 4, {0: 0.6, 2: 0.8}), (4, 1, 0, {0: 0.6, 1: 0.8})]
 
@@ -121,3 +121,17 @@ def test_large_batch_is_sharded_and_averaged(spark):
     for m in linear.MODELS:
         assert np.allclose(w[m], expect[m], rtol=1e-9, atol=1e-12), m
         assert abs(b[m] - expect_b[m]) < 1e-12
+
+
+def test_plans_do_not_grow_with_the_number_of_runs(spark):
+    rows = [(rid, 1 + rid // 4, 4 if rid % 3 else 0, {rid % 4: 0.6, 4 + rid % 2: 0.8}) for rid in range(16)]
+    sizes, found = [], []
+    for run_rows in (8, 4):  # two runs, then four
+        fold = linear.fold(feats_df(spark, rows), ["ord"], linear.LinearSpec(run_rows=run_rows))
+        sizes.append(plan_lines(linear.load(None, fold.deltas, fold.meta)))
+        found.append(_weights(fold.weights, 6))
+    assert sizes[0] == sizes[1]
+    w, b = _weights(linear.load(None, fold.deltas, fold.meta), 6)
+    for m in linear.MODELS:
+        for weights, biases in found:
+            assert np.allclose(weights[m], w[m], rtol=1e-9, atol=1e-12) and abs(biases[m] - b[m]) < 1e-12
