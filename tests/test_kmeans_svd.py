@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentistream.operators import kmeans, svd
-from tests.helpers import feats_df
+from tests.helpers import feats_df, plan_lines
 
 ROWS = [(1, 1, 4, {0: 1.0}), (2, 1, 0, {1: 1.0}), (3, 2, 4, {0: 0.6, 2: 0.8}), (4, 2, 0, {0: 0.6, 1: 0.8})]
 
@@ -63,6 +63,18 @@ def test_sharded_batch_matches_one_group(spark):
     assert na == nb and all(np.allclose(a[k], b[k], atol=1e-12) for k in range(2))
 
 
+def test_runs_of_batches_change_nothing_and_keep_plans_small(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, 1 + i // 4, 0, {int(j): float(rng.random()) for j in rng.choice(5, 2, replace=False)}) for i in range(24)]
+    seeds, found, sizes = _seeds(spark, {0: 1.0}, {3: 1.0}), [], []
+    for cap in (12, 8):  # two runs, then three; snapshots fall inside of runs
+        fold = kmeans.fold(feats_df(spark, rows), ["ord"], seeds, kmeans.KMeansSpec(rows_per_group=cap, period=2, tolerances=(-1.0, -1.0)))
+        sizes.append(plan_lines(kmeans.load(_base(spark, seeds), fold.deltas, fold.meta)))
+        found.append([(r.seq, r.cluster, round(r.drift, 9)) for r in fold.drift.orderBy("seq", "cluster").collect()])
+    assert sizes[0] == sizes[1]
+    assert found[0] == found[1] and [f[:2] for f in found[0]] == [(4, 0), (4, 1), (6, 0), (6, 1)]
+
+
 def test_seeding_needs_two_vectors(spark):
     with pytest.raises(ValueError):
         kmeans.seed_plus_plus(feats_df(spark, [(1, 1, 0, {0: 1.0}), (2, 1, 4, {0: 1.0})]))
