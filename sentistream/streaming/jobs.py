@@ -32,7 +32,7 @@ from sentistream.operators.scoring import score, score_versions
 from sentistream.plans.frontend import LINE_KEEP, RECORD_KEYS
 from sentistream.plans.training import LINE_ORDER, MODEL_NAMES, batch_report, number_batches
 from sentistream.session import cut_lineage
-from sentistream.sources.lines import interval_of, read_line_stream
+from sentistream.sources.lines import interval_of, read_line_stream, spread
 from sentistream.streaming.store import ModelStore, read_or_none, write_attempt, write_partitions
 
 LO, HI = CLASSES
@@ -376,8 +376,12 @@ def start_lines(stream: DataFrame, handler, checkpoint: str, *, processing_time:
 
     Live capture folders use a processing-time trigger (5 s, or 15 s for the
     slower variant); a finished capture is replayed with ``available_now``.
+    A micro-batch of few files is spread over all cores before it is decoded.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        handler(spread(lines, ["line_id", "batch_no"]), batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

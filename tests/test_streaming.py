@@ -183,3 +183,13 @@ def test_table_training_goes_on_where_it_stopped(spark):
     assert [(v.version, v.batch_no) for v in versions] == list(enumerate(batches, 1)) and part.batch_no == 6
     assert versions[-1].rows_seen == feats.count() == versions[-1].n_neg + versions[-1].n_pos
     assert _nb_store(store) == _nb_table(spark, lines)
+
+
+def test_a_single_file_is_decoded_on_all_cores(spark):
+    work, seen = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    rows = [(i, 1, envelope({"a": (0, f"word{i}")})) for i in range(20)]
+    lines_df(spark, rows).coalesce(1).write.parquet(f"{work}/src")
+    query = jobs.start(spark, f"{work}/src", lambda lines, _: seen.append((lines.rdd.getNumPartitions(), lines.count())),
+                       f"{work}/checkpoint", available_now=True)
+    jobs.run_to_end(query)
+    assert seen == [(spark.sparkContext.defaultParallelism, 20)]
