@@ -135,3 +135,10 @@ def test_plans_do_not_grow_with_the_number_of_runs(spark):
     for m in linear.MODELS:
         for weights, biases in found:
             assert np.allclose(weights[m], w[m], rtol=1e-9, atol=1e-12) and abs(biases[m] - b[m]) < 1e-12
+
+
+def test_trained_weights_need_no_further_joins(spark):
+    rows = [(rid, 1 + rid // 4, 4 if rid % 3 else 0, {rid % 4: 0.6, 4 + rid % 2: 0.8}) for rid in range(16)]
+    fold = linear.fold(feats_df(spark, rows), ["ord"], linear.LinearSpec(run_rows=8))
+    plan = fold.weights._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "BroadcastExchange" not in plan
