@@ -71,3 +71,8 @@ def test_tokenize(spark):
     got = _apply(spark, T.tokenize, ["cannot go Gonna", "", "wanna GIMME lemme gotta", "cannotx", None])
     assert got == [["can", "not", "go", "Gon", "na"], [], ["wan", "na", "GIM", "ME", "lem", "me", "got", "ta"],
                    ["cannotx"], None]
+
+
+def test_tokenizing_searches_each_text_once(spark):
+    df = spark.createDataFrame([("I cannot",)], "t string").select(T.tokenize("t").alias("tokens"))
+    assert df._jdf.queryExecution().analyzed().toString().count("regexp_replace") == 1
