@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sentistream.operators import features as FE
 from sentistream.operators import naive_bayes as NB
 from sentistream.operators.scoring import score
+from sentistream.streaming.jobs import update_naive_bayes
+from sentistream.streaming.store import ModelStore
 from tests.helpers import feats_df
 
 
@@ -114,3 +116,18 @@ def test_indicative_terms_brute_force(spark):
         for r, (v, name) in enumerate(ranked[:2], 1):
             expect[(c, r)] = (name, round(v, 9))
     assert got == expect
+
+
+def test_saving_naive_bayes_computes_the_records_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(label):
+        computed.add(1)
+        return label
+
+    records = spark.range(60).select(F.col("id").alias(FE.RID), (F.col("id") % 3).alias("batch_no"), F.udf(count, "bigint")(F.lit(4)).alias("label"),
+                                     F.array(F.struct(F.lit(7).alias("idx"), F.lit(1.0).alias("value"))).alias("features"))
+    store = ModelStore(spark, str(tmp_path))
+    update_naive_bayes(store, records)
+    assert {(r.label, r.idx): r.total for r in store.load_nb().collect()} == {(0, -1): 0.0, (4, -1): 60.0, (4, 7): 60.0}
+    assert computed.value == 60

@@ -70,3 +70,9 @@ def test_stem_goldens(spark):
     df = spark.createDataFrame([(w,) for w in STEMS], "token string")
     got = {r.token: r.stem for r in stem_words(df).collect()}
     assert got == STEMS
+
+
+def test_plans_stay_small(spark):
+    words = spark.createDataFrame([("loving",)], "token string")
+    plan = add_bucket(stem_words(words), "stem", "idx", 1 << 20)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(plan) < 2000  # every query over text holds this plan, and the driver keeps it in memory
