@@ -20,10 +20,12 @@ def with_row_index(df: DataFrame, order: list[str], name: str = "row_idx",
     """Add ``name``: 1 to count(df), no gaps or repeats, ascending by ``order``.
 
     Rows equal in every ``order`` column may be numbered in any order among
-    themselves.
+    themselves.  The rows are written first: they are read once to find the
+    bounds of the ranges and once to sort them.
     """
-    from sentistream.session import cut_lineage
+    from sentistream.session import cut_lineage, store
 
+    df = store(df, "rows")
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()

@@ -53,3 +53,15 @@ def test_row_index_is_gapless_and_ordered(spark):
     right = with_row_index(df.select("a", "b", "c"), ["a", "b", "c"]).select("row_idx", "c")
     zipped = zip_by_position(left, right)
     assert zipped.count() == len(rows) and zipped.columns == ["row_idx", "a", "c"]
+
+
+def test_row_index_computes_its_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(k):
+        computed.add(1)
+        return k
+
+    rows = spark.range(500).select(F.udf(count, "bigint")("id").alias("k"))
+    assert sorted(r.row_idx for r in with_row_index(rows, ["k"], partitions=3).collect()) == list(range(1, 501))
+    assert computed.value == 500
