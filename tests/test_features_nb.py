@@ -121,11 +121,11 @@ def test_indicative_terms_brute_force(spark):
 def test_saving_naive_bayes_computes_the_records_once(spark, tmp_path):
     computed = spark.sparkContext.accumulator(0)
 
-    def count(label):
+    def batch(k):
         computed.add(1)
-        return label
+        return k % 3
 
-    records = spark.range(60).select(F.col("id").alias(FE.RID), (F.col("id") % 3).alias("batch_no"), F.udf(count, "bigint")(F.lit(4)).alias("label"),
+    records = spark.range(60).select(F.col("id").alias(FE.RID), F.udf(batch, "bigint")("id").alias("batch_no"), F.lit(4).cast("bigint").alias("label"),
                                      F.array(F.struct(F.lit(7).alias("idx"), F.lit(1.0).alias("value"))).alias("features"))
     store = ModelStore(spark, str(tmp_path))
     update_naive_bayes(store, records)
