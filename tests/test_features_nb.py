@@ -59,9 +59,9 @@ def test_terms_keep_order_and_repeats(spark):
 
 
 def test_bucket_counts_count_every_repeat(spark):
-    tokens = FE.record_tokens(_records(spark, ["good bad good good", "word " * 3000, ""]), ["k"])
+    tokens = FE.record_tokens(_records(spark, ["good bad good good", "word " * 3000, "", "good bad day"]), ["k"])
     counts = {r.k: [c.n for c in r.counts] for r in FE.bucket_counts(tokens, FE.vocabulary(tokens), ["k"]).collect()}
-    assert sorted(counts[0]) == [1, 3] and counts[1] == [3000] and counts[2] == []
+    assert sorted(counts[0]) == [1, 3] and counts[1] == [3000] and counts[2] == [] and counts[3] == [1, 1, 1]
 
 
 ROWS = [(1, 1, 4, {0: 1.0}), (2, 1, 0, {1: 1.0}), (3, 1, 4, {0: 0.6, 2: 0.8}), (4, 1, 0, {0: 0.6, 1: 0.8})]
